@@ -110,13 +110,14 @@ def cursor_text(ts, id_col) -> Column:
     return F.concat(utc_text(ts, "T", "six"), F.lit("Z::"), col_(id_col))
 
 
-def ilike_pattern(c, pattern: str) -> Column:
-    """Case-insensitive LIKE where % and _ are wildcards and nothing is escaped.
+def contains_pattern(c, pattern: str) -> Column:
+    """True when the column contains ``pattern``, matched case-insensitively.
 
-    Backslashes in the pattern are taken literally.  Null columns never match.
+    Inside the pattern % matches any run and _ any one character, and nothing
+    is escaped (a backslash is an ordinary character).  Null columns never match.
     """
     literal = pattern.replace("\\", "\\\\")
-    return F.coalesce(col_(c).ilike(literal), F.lit(False))
+    return F.coalesce(col_(c).ilike(f"%{literal}%"), F.lit(False))
 
 
 def stable_uuid(*parts) -> Column:

@@ -61,18 +61,18 @@ def with_ratings(beers: DataFrame, totals: DataFrame, include_deleted: bool) ->
 def nest_photos(photos: DataFrame, order: str = "position", key: str = "review_id") -> DataFrame:
     """Per review: its photos as array<struct<id, photo_url, date_updated, position>>.
 
-    ``order='position'`` sorts by position then id ascending; ``'newest'`` by
-    date_created descending then id descending.  A review has at most a handful
+    ``order='position'`` sorts by position (nulls last) then id ascending;
+    ``'newest'`` by date_created descending (nulls first) then id descending.  A review has at most a handful
     of photos (four slots), so each array is small.
     """
     if order == "position":
-        sort_key = F.struct(F.col("position").alias("k1"), F.col("id").alias("k2"))
-        fields = F.struct(sort_key.alias("k"), *[F.col(c) for c in PHOTO_FIELDS])
-        arr = F.array_sort(F.collect_list(fields))
+        # position ascending with nulls last, then id
+        sort_key = F.struct(F.col("position").isNull().alias("k0"), F.col("position").alias("k1"), F.col("id").alias("k2"))
+        arr = F.array_sort(F.collect_list(F.struct(sort_key.alias("k"), *[F.col(c) for c in PHOTO_FIELDS])))
     elif order == "newest":
-        sort_key = F.struct(F.col("date_created").alias("k1"), F.col("id").alias("k2"))
-        fields = F.struct(sort_key.alias("k"), *[F.col(c) for c in PHOTO_FIELDS])
-        arr = F.reverse(F.array_sort(F.collect_list(fields)))
+        # date_created descending with nulls first, then id descending
+        sort_key = F.struct(F.col("date_created").isNull().alias("k0"), F.col("date_created").alias("k1"), F.col("id").alias("k2"))
+        arr = F.reverse(F.array_sort(F.collect_list(F.struct(sort_key.alias("k"), *[F.col(c) for c in PHOTO_FIELDS]))))
     else:
         raise ValueError(order)
     strip = F.transform(arr, lambda e: F.struct(*[e[c].alias(c) for c in PHOTO_FIELDS]))
