@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -81,32 +82,41 @@ def request_quota_windows(spark: SparkSession, folder: str, limit: int = QUOTA_L
 _ANCHORED_SCHEMA = "request_id string, ip string, window_start timestamp, window_position bigint, blocked boolean"
 
 
-def _anchor_segment(limit: int, window_seconds: int):
+def _replay_windows(limit: int, window_seconds: int):
+    """Replays anchored windows over rows sorted by (ip, segment, t, request_id).
+
+    Runs once per partition over Arrow batches; the open window is carried
+    from one batch to the next, so a segment may span batches.
+    """
     window_us = window_seconds * 1_000_000
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["t", "request_id"], kind="mergesort")
-        times = pdf["t"].to_numpy()
-        starts = []
-        positions = []
+    def run(batches):
+        key = None
         start = None
         pos = 0
-        for t in times:
-            if start is None or t >= start + window_us:
-                start = t
-                pos = 0
-            pos += 1
-            starts.append(start)
-            positions.append(pos)
-        return pd.DataFrame(
-            {
-                "request_id": pdf["request_id"].to_numpy(),
-                "ip": pdf["ip"].to_numpy(),
-                "window_start": pd.to_datetime(pd.Series(starts, dtype="int64"), unit="us", utc=True),
-                "window_position": pd.Series(positions, dtype="int64"),
-                "blocked": [p > limit for p in positions],
-            }
-        )
+        for pdf in batches:
+            ips = pdf["ip"].to_numpy()
+            segs = pdf["segment"].to_numpy()
+            times = pdf["t"].to_numpy()
+            starts = np.empty(len(pdf), dtype="int64")
+            positions = np.empty(len(pdf), dtype="int64")
+            for i in range(len(pdf)):
+                k = (ips[i], segs[i])
+                t = times[i]
+                if k != key or t >= start + window_us:
+                    key, start, pos = k, t, 0
+                pos += 1
+                starts[i] = start
+                positions[i] = pos
+            yield pd.DataFrame(
+                {
+                    "request_id": pdf["request_id"].to_numpy(),
+                    "ip": ips,
+                    "window_start": pd.to_datetime(starts, unit="us", utc=True),
+                    "window_position": positions,
+                    "blocked": positions > limit,
+                }
+            )
 
     return run
 
@@ -148,12 +158,30 @@ def activity_segments(requests: DataFrame, window_seconds: int, bucket_seconds:
 def anchored_quota(requests: DataFrame, limit: int = QUOTA_LIMIT, window_seconds: int = QUOTA_WINDOW_SECONDS) -> DataFrame:
     """Quota windows that open at a client's first request and at the first request after each window ends.
 
-    Each activity segment is replayed in order by a grouped pandas function;
-    the replay is the limiter's own rule and cannot be expressed as a set
-    operation, but segments are independent, so they run in parallel.
+    Activity segments shorter than one window form a single window, numbered
+    with a window function on the JVM.  Only longer segments, where the
+    window chain must be replayed request by request, go through Python: they
+    are hash-partitioned by (client, segment), sorted, and replayed by a
+    pandas function per partition, with no per-group call overhead.
     """
+    w_us = window_seconds * 1_000_000
     seg = activity_segments(requests, window_seconds)
-    return seg.groupBy("ip", "segment").applyInPandas(_anchor_segment(limit, window_seconds), _ANCHORED_SCHEMA)
+    span = Window.partitionBy("ip", "segment")
+    seg = seg.withColumn("_last", F.max("t").over(span))
+    short = seg.filter(F.col("_last") - F.col("segment") < F.lit(w_us))
+    numbered = short.withColumn(
+        "window_position", F.row_number().over(span.orderBy("t", "request_id")).cast("long")
+    ).select(
+        "request_id", "ip", F.timestamp_micros("segment").alias("window_start"), "window_position",
+        (F.col("window_position") > limit).alias("blocked"),
+    )
+    long_rows = seg.filter(F.col("_last") - F.col("segment") >= F.lit(w_us)).select("request_id", "ip", "segment", "t")
+    replayed = (
+        long_rows.repartition("ip", "segment")
+        .sortWithinPartitions("ip", "segment", "t", "request_id")
+        .mapInPandas(_replay_windows(limit, window_seconds), _ANCHORED_SCHEMA)
+    )
+    return numbered.unionByName(replayed)
 
 
 def request_quota_anchored(spark: SparkSession, folder: str, limit: int = QUOTA_LIMIT, window: int = QUOTA_WINDOW_SECONDS) -> DataFrame:
