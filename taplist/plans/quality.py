@@ -354,15 +354,23 @@ def _clashes(rows: DataFrame, keys: list[str]) -> DataFrame:
 def constraint_violations(catalog: model.Catalog) -> DataFrame:
     parts = []
     for table in model.CATALOG_TABLES:
-        rows = catalog[table].distinct()
+        rows = catalog[table]
         parts.append(_violations(rows.filter(F.col("id").isNull()), table, "primary_key"))
-        differing = rows.filter(F.col("id").isNotNull()).groupBy("id").count().filter(F.col("count") > 1)
+        # Rows sharing an id differ when their digests differ; comparing the
+        # smallest and largest digest per id shuffles 64 bytes per row, not the row.
+        digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in rows.columns])), 256)
+        differing = (
+            rows.filter(F.col("id").isNotNull())
+            .groupBy("id")
+            .agg(F.min(digest).alias("_lo"), F.max(digest).alias("_hi"))
+            .filter(F.col("_lo") != F.col("_hi"))
+        )
         parts.append(_violations(differing, table, "primary_key"))
         for column in REQUIRED.get(table, []):
             parts.append(_violations(rows.filter(F.col(column).isNull()), table, f"not_null_{column}"))
         if table in UNIQUE_PAIRS:
             parts.append(_violations(_clashes(rows, list(UNIQUE_PAIRS[table])), table, "unique_pair"))
-    users = catalog["users"].distinct()
+    users = catalog["users"]
     parts.append(_violations(_clashes(users, ["email"]), "users", "unique_email"))
     parts.append(_violations(_clashes(users, ["display_name"]), "users", "unique_display_name"))
     parts.append(_violations(users.filter(F.col("role").isNotNull() & ~F.col("role").isin("basic", "admin")), "users", "role"))

@@ -98,3 +98,27 @@ def test_authorization_policies(spark, sf001):
     got = {r.seq: (r.known, r.allowed) for r in quality.authorization(cat, _change(spark, rows)).collect()}
     assert got == {1: (True, True), 2: (True, False), 3: (True, True), 4: (True, False), 5: (True, None),
                    6: (False, False), 7: (True, True), 8: (True, True), 9: (True, False)}
+
+
+def test_constraints_against_brute_force(spark):
+    from tests.builders import catalog, uid, T0, BEER, ALICE
+
+    # made-up rows that break each rule once
+    c = catalog(spark)
+    users = c["users"].unionByName(spark.createDataFrame(
+        [(uid(5), "alice@x.io", "chief", "a" * 17, None, None, None),
+         (uid(5), "alice@x.io", "chief", "a" * 17, None, None, None),
+         (None, "n@x.io", "basic", "nullid", None, None, None)], c["users"].schema))
+    reviews = c["beer_reviews"].unionByName(spark.createDataFrame(
+        [(uid(32), ALICE, BEER, "again", 9, T0, T0, None),
+         (uid(32), ALICE, BEER, "different copy", 9, T0, T0, None),
+         (uid(33), uid(99), uid(98), "orphan", 3, T0, T0, None)], c["beer_reviews"].schema))
+    got = {(r.table_name, r.rule, r.row_id) for r in quality.constraint_violations(c.replace(users=users, beer_reviews=reviews)).collect()}
+    want = {
+        ("users", "unique_email", uid(5)), ("users", "unique_email", uid(2)), ("users", "role", uid(5)),
+        ("users", "length_display_name", uid(5)), ("users", "primary_key", None),
+        ("beer_reviews", "primary_key", uid(32)), ("beer_reviews", "rating", uid(32)),
+        ("beer_reviews", "unique_pair", uid(32)), ("beer_reviews", "unique_pair", "00000000-0000-4000-8000-000000000030"),
+        ("beer_reviews", "fk_author_id", uid(33)), ("beer_reviews", "fk_beer_id", uid(33)),
+    }
+    assert got == want
