@@ -25,11 +25,16 @@ def visible(df: DataFrame, mode: str = LIVE, stamp: str = "deleted_at") -> DataF
 
 
 def once_per_key(df: DataFrame, key: str = "id") -> DataFrame:
-    """One row per key for tables whose repeated rows are identical copies.
+    """One row per key, for tables whose rows with equal keys are identical copies.
 
-    A hash shuffle on the key; keys are unique ids, so no task gets a hot key.
+    Because copies are identical, removing repeated rows is the same as
+    keeping one row per key, and a plain ``distinct`` of the projected columns
+    runs as a hash aggregation (partial on the map side, then final after one
+    shuffle), where keeping the first row per key would need sort-based
+    aggregation.  ``key`` names the table's key for the reader.
     """
-    return df.dropDuplicates([key])
+    del key
+    return df.distinct()
 
 
 def lookup(df: DataFrame, dim: DataFrame, left_key, columns: dict[str, str], dim_key: str = "id") -> DataFrame:

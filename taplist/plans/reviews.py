@@ -45,10 +45,12 @@ def named_reviews(reviews: DataFrame, beers: DataFrame, breweries: DataFrame, us
 
 
 def review_detail_frame(c: model.Catalog) -> DataFrame:
-    reviews = once_per_key(visible(c["beer_reviews"], LIVE))
-    named = named_reviews(reviews, c["beers"], c["breweries"], c["users"], keep_deleted_beers=False)
+    reviews = once_per_key(visible(c["beer_reviews"], LIVE).select(*REVIEW_COLUMNS))
+    # Photos join on the review id right after the de-duplication, which
+    # already hash-partitioned the reviews by id, so that join adds no shuffle
+    # of the reviews.
     photos = nest_photos(visible(c["review_photos"], LIVE), order="position")
-    out = with_photos(named, photos)
+    out = named_reviews(with_photos(reviews, photos), c["beers"], c["breweries"], c["users"], keep_deleted_beers=False)
     return out.select(*REVIEW_COLUMNS, "author_name", "beer_name", "brewery_name", "photos")
 
 
@@ -117,9 +119,9 @@ def own_review(spark: SparkSession, folder: str) -> DataFrame:
 def deleted_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Soft-deleted reviews, latest deletion first, with names, the beer's stamp and all photos."""
     c = model.load(spark, folder, _REVIEW_TABLES)
-    reviews = once_per_key(visible(c["beer_reviews"], "true"))
-    named = named_reviews(reviews, c["beers"], c["breweries"], c["users"], keep_deleted_beers=True)
-    out = with_photos(named, nest_photos(c["review_photos"], order="position"))
+    reviews = once_per_key(visible(c["beer_reviews"], "true").select(*REVIEW_COLUMNS, "deleted_at"))
+    reviews = with_photos(reviews, nest_photos(c["review_photos"], order="position"))
+    out = named_reviews(reviews, c["beers"], c["breweries"], c["users"], keep_deleted_beers=True)
     out = out.select(
         "id", "author_id", "beer_id", "review", "rating", "date_created", "deleted_at", "author_name",
         "beer_name", "brewery_name", F.col("beer_deleted_at"), "photos",
