@@ -28,13 +28,13 @@ def once_per_key(df: DataFrame, key: str = "id") -> DataFrame:
     """One row per key, for tables whose rows with equal keys are identical copies.
 
     Because copies are identical, removing repeated rows is the same as
-    keeping one row per key, and a plain ``distinct`` of the projected columns
-    runs as a hash aggregation (partial on the map side, then final after one
-    shuffle), where keeping the first row per key would need sort-based
-    aggregation.  ``key`` names the table's key for the reader.
+    keeping one row per key.  The rows are hash-partitioned by the key and
+    then de-duplicated with a hash aggregation, which that partitioning
+    already satisfies; the result stays partitioned by the key, so a
+    following join or aggregation on it needs no further shuffle.  Keeping
+    the first row per key instead would need sort-based aggregation.
     """
-    del key
-    return df.distinct()
+    return df.repartition(key).distinct()
 
 
 def lookup(df: DataFrame, dim: DataFrame, left_key, columns: dict[str, str], dim_key: str = "id") -> DataFrame:
