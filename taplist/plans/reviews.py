@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from taplist import model
 from taplist.operators.aggregates import nest_photos, with_photos
 from taplist.operators.paging import page_bounds, rank_rows, top_k_per_key
-from taplist.operators.relational import LIVE, lookup, once_per_key, visible
+from taplist.operators.relational import LIVE, hot_keys, lookup, once_per_key, visible
 
 REVIEW_COLUMNS = ["id", "author_id", "beer_id", "review", "rating", "date_created", "date_updated"]
 
@@ -24,20 +24,27 @@ def beer_names(beers: DataFrame, breweries: DataFrame) -> DataFrame:
     return lookup(b, breweries, "beer_brewery_id", {"brewery_name": "name"})
 
 
-def named_reviews(reviews: DataFrame, beers: DataFrame, breweries: DataFrame, users: DataFrame, keep_deleted_beers: bool) -> DataFrame:
+def named_reviews(reviews: DataFrame, beers: DataFrame, breweries: DataFrame, users: DataFrame, keep_deleted_beers: bool,
+                  raw_reviews: DataFrame | None = None) -> DataFrame:
     """Reviews (each id once) with author, beer and brewery names.
 
     The beer dimension (beers joined to brewery names) is joined once; reviews
     whose beer exists and is soft-deleted are dropped unless
     ``keep_deleted_beers``.  Null or unmatched beer ids stay with null names.
+    With ``raw_reviews`` (the scanned table), authors and beers with very many
+    reviews are found by a cheap partial count of its key columns and joined
+    apart from the rest (see ``lookup``).
     """
-    r = lookup(reviews, users, "author_id", {"author_name": "display_name"})
+    hot_authors = hot_keys(raw_reviews, "author_id") if raw_reviews is not None else None
+    hot_beers = hot_keys(raw_reviews, "beer_id") if raw_reviews is not None else None
+    r = lookup(reviews, users, "author_id", {"author_name": "display_name"}, hot=hot_authors)
     r = lookup(
         r,
         beer_names(beers, breweries),
         "beer_id",
         {"beer_name": "beer_name", "beer_brewery_id": "beer_brewery_id", "brewery_name": "brewery_name",
          "beer_deleted_at": "beer_deleted_at"},
+        hot=hot_beers,
     )
     if not keep_deleted_beers:
         r = r.filter(F.col("beer_deleted_at").isNull())
@@ -50,7 +57,8 @@ def review_detail_frame(c: model.Catalog) -> DataFrame:
     # already hash-partitioned the reviews by id, so that join adds no shuffle
     # of the reviews.
     photos = nest_photos(visible(c["review_photos"], LIVE), order="position")
-    out = named_reviews(with_photos(reviews, photos), c["beers"], c["breweries"], c["users"], keep_deleted_beers=False)
+    out = named_reviews(with_photos(reviews, photos), c["beers"], c["breweries"], c["users"], keep_deleted_beers=False,
+                        raw_reviews=c["beer_reviews"])
     return out.select(*REVIEW_COLUMNS, "author_name", "beer_name", "brewery_name", "photos")
 
 
@@ -121,7 +129,8 @@ def deleted_reviews(spark: SparkSession, folder: str) -> DataFrame:
     c = model.load(spark, folder, _REVIEW_TABLES)
     reviews = once_per_key(visible(c["beer_reviews"], "true").select(*REVIEW_COLUMNS, "deleted_at"))
     reviews = with_photos(reviews, nest_photos(c["review_photos"], order="position"))
-    out = named_reviews(reviews, c["beers"], c["breweries"], c["users"], keep_deleted_beers=True)
+    out = named_reviews(reviews, c["beers"], c["breweries"], c["users"], keep_deleted_beers=True,
+                        raw_reviews=c["beer_reviews"])
     out = out.select(
         "id", "author_id", "beer_id", "review", "rating", "date_created", "deleted_at", "author_name",
         "beer_name", "brewery_name", F.col("beer_deleted_at"), "photos",
@@ -145,7 +154,8 @@ def admin_reviews(spark: SparkSession, folder: str, mode: str = LIVE) -> DataFra
     """Admin listing of reviews in a visibility mode, never of deleted beers, newest update first."""
     c = model.load(spark, folder, ["beer_reviews", "beers", "breweries", "users"])
     reviews = once_per_key(visible(c["beer_reviews"], mode))
-    named = named_reviews(reviews, c["beers"], c["breweries"], c["users"], keep_deleted_beers=False)
+    named = named_reviews(reviews, c["beers"], c["breweries"], c["users"], keep_deleted_beers=False,
+                          raw_reviews=c["beer_reviews"])
     out = named.select(
         *REVIEW_COLUMNS, "deleted_at", "author_name", "beer_name",
         F.col("beer_brewery_id").alias("brewery_id"), "brewery_name",
