@@ -44,9 +44,25 @@ def changes_of(catalog: model.Catalog, op, entities) -> DataFrame:
     return ch.withColumn("errors", error_names(ch)).withColumn("valid", F.size("errors") == 0)
 
 
+def named_rows(table: DataFrame, keys: DataFrame, column: str = "id") -> DataFrame:
+    """Rows of a (large) table whose ``column`` is among ``keys`` (one column).
+
+    A semi join whose small side is the change batch: the planner can
+    broadcast the batch's keys, so the table is filtered where it is scanned
+    instead of being shuffled to meet the batch.
+    """
+    k = keys.toDF("_want").filter(F.col("_want").isNotNull()).distinct()
+    return table.join(k, F.col(column) == F.col("_want"), "left_semi")
+
+
 def with_actor(changes: DataFrame, users: DataFrame) -> DataFrame:
-    """Adds ``known`` (actor is a user) and ``is_admin``."""
-    u = users.select(F.col("id").alias("_actor"), F.col("role").alias("_actor_role")).dropDuplicates(["_actor"])
+    """Adds ``known`` (actor is a user) and ``is_admin``.
+
+    The users table is first cut down to the batch's actors, so only those
+    rows meet the batch.
+    """
+    u = named_rows(users, changes.select("actor_id"))
+    u = u.select(F.col("id").alias("_actor"), F.col("role").alias("_actor_role")).dropDuplicates(["_actor"])
     joined = changes.join(u, F.col("actor_id") == F.col("_actor"), "left")
     return (
         joined.withColumn("known", F.col("_actor").isNotNull())
@@ -56,10 +72,14 @@ def with_actor(changes: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def with_target(changes: DataFrame, table: DataFrame, columns: dict[str, str], key: Column | None = None) -> DataFrame:
-    """Left-joins the target row (by ``key``, default target_id) as ``t_found`` plus ``columns``."""
-    rows = table.select(F.col("id").alias("_tid"), *[F.col(src).alias(dst) for dst, src in columns.items()])
-    rows = rows.dropDuplicates(["_tid"])
+    """Left-joins the target row (by ``key``, default target_id) as ``t_found`` plus ``columns``.
+
+    Only the table rows the batch names are carried to the join.
+    """
     key = F.col("target_id") if key is None else key
+    rows = named_rows(table, changes.select(key))
+    rows = rows.select(F.col("id").alias("_tid"), *[F.col(src).alias(dst) for dst, src in columns.items()])
+    rows = rows.dropDuplicates(["_tid"])
     joined = changes.join(rows, key == F.col("_tid"), "left")
     return joined.withColumn("t_found", F.col("_tid").isNotNull()).drop("_tid")
 
