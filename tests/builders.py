@@ -83,3 +83,17 @@ def change(seq, op, entity, actor=ALICE, **kw):
 
 def upload(name="a.jpg", mimetype="image/jpeg", size=1000):
     return {"originalname": name, "mimetype": mimetype, "size": size}
+
+
+def write_folder(c: model.Catalog, folder: str) -> str:
+    """Write a hand-built catalogue as one Parquet table per name, the layout the jobs read."""
+    import os
+
+    for name, df in c.tables.items():
+        df.coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+def review(n, author, beer, rating, deleted=None, created=None, text="a fine review text"):
+    return dict(id=uid(n), author_id=author, beer_id=beer, review=text, rating=rating,
+                date_created=created or T0, date_updated=created or T0, deleted_at=deleted)
