@@ -351,37 +351,66 @@ def _clashes(rows: DataFrame, keys: list[str]) -> DataFrame:
     return present.join(shared, keys, "left_semi")
 
 
+def _row_rules(table: str, columns: list[str]) -> list[tuple[Column, str]]:
+    """Checks that look at one row at a time, as (failing condition, rule name)."""
+    rules = [(F.col("id").isNull(), "primary_key")]
+    rules += [(F.col(c).isNull(), f"not_null_{c}") for c in REQUIRED.get(table, [])]
+    if table == "users":
+        rules.append((F.col("role").isNotNull() & ~F.col("role").isin("basic", "admin"), "role"))
+        rules += [(F.length(c) > n, f"length_{c}") for c, n in MAX_LENGTH.items()]
+    if table == "beer_reviews":
+        rules.append(((F.col("rating") < 1) | (F.col("rating") > 5), "rating"))
+    return [(cond, name) for cond, name in rules if all(c in columns for c in _refs(name))]
+
+
+def _refs(rule: str) -> list[str]:
+    for prefix in ("not_null_", "length_"):
+        if rule.startswith(prefix):
+            return [rule[len(prefix):]]
+    return {"role": ["role"], "rating": ["rating"]}.get(rule, ["id"])
+
+
 def constraint_violations(catalog: model.Catalog) -> DataFrame:
+    """(table_name, rule, row_id) of every row that breaks a rule of the catalogue schema.
+
+    One scan per table evaluates every row-level rule at once; one anti join
+    against the union of all parent ids checks every foreign key; primary and
+    unique keys are grouped aggregations.
+    """
     parts = []
     for table in model.CATALOG_TABLES:
         rows = catalog[table]
-        parts.append(_violations(rows.filter(F.col("id").isNull()), table, "primary_key"))
-        # Rows sharing an id differ when their digests differ; comparing the
-        # smallest and largest digest per id shuffles 64 bytes per row, not the row.
-        digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in rows.columns])), 256)
+        flags = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for cond, name in _row_rules(table, rows.columns)]))
+        parts.append(rows.select(F.lit(table).alias("table_name"), F.explode(flags).alias("rule"), F.col("id").alias("row_id")))
+        # Only ids that occur more than once can break the key; their rows are
+        # compared exactly after a partial de-duplication that collapses copies
+        # inside each task.
+        repeated = rows.groupBy("id").count().filter((F.col("count") > 1) & F.col("id").isNotNull()).select(
+            F.col("id").alias("_rep"))
         differing = (
-            rows.filter(F.col("id").isNotNull())
+            rows.join(repeated, F.col("id") == F.col("_rep"), "left_semi")
+            .distinct()
             .groupBy("id")
-            .agg(F.min(digest).alias("_lo"), F.max(digest).alias("_hi"))
-            .filter(F.col("_lo") != F.col("_hi"))
+            .count()
+            .filter(F.col("count") > 1)
         )
         parts.append(_violations(differing, table, "primary_key"))
-        for column in REQUIRED.get(table, []):
-            parts.append(_violations(rows.filter(F.col(column).isNull()), table, f"not_null_{column}"))
         if table in UNIQUE_PAIRS:
             parts.append(_violations(_clashes(rows, list(UNIQUE_PAIRS[table])), table, "unique_pair"))
     users = catalog["users"]
     parts.append(_violations(_clashes(users, ["email"]), "users", "unique_email"))
     parts.append(_violations(_clashes(users, ["display_name"]), "users", "unique_display_name"))
-    parts.append(_violations(users.filter(F.col("role").isNotNull() & ~F.col("role").isin("basic", "admin")), "users", "role"))
-    for column, limit in MAX_LENGTH.items():
-        parts.append(_violations(users.filter(F.length(column) > limit), "users", f"length_{column}"))
-    reviews = catalog["beer_reviews"]
-    parts.append(_violations(reviews.filter((F.col("rating") < 1) | (F.col("rating") > 5)), "beer_reviews", "rating"))
-    for table, column, parent in FOREIGN_KEYS:
-        ids = catalog[parent].select(F.col("id").alias("_pk"))
-        orphans = catalog[table].filter(F.col(column).isNotNull()).join(ids, F.col(column) == F.col("_pk"), "left_anti")
-        parts.append(_violations(orphans, table, f"fk_{column}"))
+    refs = []
+    for table in sorted({t for t, _, _ in FOREIGN_KEYS}):
+        keys = [(c, p) for t, c, p in FOREIGN_KEYS if t == table]
+        pairs = F.array(*[F.struct(F.lit(f"fk_{c}").alias("rule"), F.lit(p).alias("parent"), F.col(c).alias("ref")) for c, p in keys])
+        refs.append(catalog[table].select(F.lit(table).alias("table_name"), F.col("id").alias("row_id"), F.explode(pairs).alias("k")))
+    refs = reduce(DataFrame.unionByName, refs).select("table_name", "row_id", "k.rule", "k.parent", "k.ref").filter(F.col("ref").isNotNull())
+    parent_ids = reduce(DataFrame.unionByName, [
+        catalog[p].select(F.lit(p).alias("_parent"), F.col("id").alias("_pid")) for p in sorted({p for _, _, p in FOREIGN_KEYS})
+    ])
+    orphans = refs.join(parent_ids, (F.col("parent") == F.col("_parent")) & (F.col("ref") == F.col("_pid")), "left_anti")
+    parts.append(orphans.select("table_name", "rule", "row_id"))
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
