@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from taplist import model
 from taplist.plans.quality import distinct_changes, error_names
+from taplist.session import checkpoint_dir
 
 APPLIED = "applied"
 
@@ -105,7 +106,12 @@ def settle(df: DataFrame, key, status: str = "status", winner: str = "lowest", l
     live = F.col(status) == APPLIED
     w = Window.partitionBy(*keys, live).orderBy(order)
     ranked = df.withColumn("_pos", F.row_number().over(w))
-    return ranked.withColumn(status, F.when(live & (F.col("_pos") > 1), F.lit(loser)).otherwise(F.col(status))).drop("_pos")
+    settled = ranked.withColumn(status, F.when(live & (F.col("_pos") > 1), F.lit(loser)).otherwise(F.col(status))).drop("_pos")
+    # The settled batch feeds the outcomes and every table rewrite; one
+    # reliable checkpoint of it (a batch, far smaller than the tables) keeps
+    # those branches from each re-running the checks.
+    checkpoint_dir(settled.sparkSession)
+    return settled.checkpoint(eager=True)
 
 
 def applied(df: DataFrame, status: str = "status") -> DataFrame:
