@@ -131,15 +131,27 @@ def apply_all(c: model.Catalog, now=None) -> ChangeResult:
     audit = []
     current = c
     checkpoint_dir(c["change_requests"].sparkSession)
-    for op, _entity, fn in ORDER:
+    kinds = {(r.op, r.entity) for r in changes.select("op", "entity").distinct().collect()}
+    for op, entity, fn in ORDER:
+        entities = ("beers_favorites", "breweries_favorites") if entity == "favorites" else (entity,)
+        if not any((op, e) in kinds for e in entities):
+            continue
         result = fn(current, now)
+        done = result.outcomes.select("seq", "status").checkpoint(eager=True)
+        outcomes.append(done)
+        audit.append(audit_rows(result.outcomes, changes, now).checkpoint(eager=True))
+        if done.filter(F.col("status") == "applied").isEmpty():
+            continue
         # Each kind reads the tables the previous kinds left; a reliable
         # checkpoint of the tables it changed keeps the plans of later kinds
-        # from growing with every kind before them.
+        # from growing with every kind before them.  Kinds absent from the
+        # batch, or with nothing applied, leave the tables as they were.
         tables = {k: v.checkpoint(eager=True) for k, v in result.tables.items() if not k.startswith("_")}
         current = current.replace(**tables)
-        outcomes.append(result.outcomes.select("seq", "status").checkpoint(eager=True))
-        audit.append(audit_rows(result.outcomes, changes, now).checkpoint(eager=True))
+    spark = changes.sparkSession
+    if not outcomes:
+        outcomes.append(spark.createDataFrame([], "seq bigint, status string"))
+        audit.append(spark.createDataFrame([], model.schema_of("activity_log")))
     all_outcomes = reduce(DataFrame.unionByName, outcomes).join(changes.select("seq", "op", "entity"), "seq")
     new_audit = reduce(DataFrame.unionByName, audit)
     tables = dict(current.tables)
