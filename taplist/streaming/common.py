@@ -6,7 +6,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from taplist import model
 
@@ -25,36 +24,20 @@ def run_to_end(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def existing_keys(spark: SparkSession, target: str, key: str, part_col: str, parts: list) -> DataFrame | None:
-    """Keys already written to ``target`` in the given partitions (partition-pruned read), or None."""
-    if not parts:
-        return None
-    try:
-        written = spark.read.parquet(target)
-    except AnalysisException:
-        return None
-    present = [p for p in parts if p is not None]
-    cond = F.col(part_col).isin(present) if present else F.lit(False)
-    if len(present) < len(parts):
-        cond = cond | F.col(part_col).isNull()
-    return written.filter(cond).select(F.col(key).alias("_seen"))
-
-
-def append_new(batch: DataFrame, target: str, key: str, part_col: str) -> None:
-    """Append rows whose key is not yet in ``target``, partitioned by ``part_col``.
-
-    The batch is first reduced to one row per key.  Re-running a batch after
-    a failure appends nothing twice, because the rows already written are
-    subtracted; the partitions touched are listed from the batch itself, so
-    only those are read back.
+def write_batch_partitions(rows: DataFrame, target: str, part_col: str, batch_id: int) -> None:
+    """Write one micro-batch under ``{part_col}=.../batch_id=...`` folders, replacing only those.
+
+    A batch that is run again after a failure overwrites exactly the folders
+    it wrote the first time, so the sink stays exactly-once without reading
+    back what was written before.
     """
-    spark = batch.sparkSession
-    rows = batch.dropDuplicates([key])
-    parts = [r[0] for r in rows.select(part_col).distinct().collect()]
-    seen = existing_keys(spark, target, key, part_col, parts)
-    if seen is not None:
-        rows = rows.join(seen, F.col(key) == F.col("_seen"), "left_anti")
-    rows.write.mode("append").partitionBy(part_col).parquet(target)
+    (
+        rows.withColumn("batch_id", F.lit(batch_id))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(part_col, "batch_id")
+        .parquet(target)
+    )
 
 
 def scratch(spark: SparkSession, name: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from taplist.functions.expressions import mean_2dp
 from taplist.plans.requests import QUOTA_LIMIT, QUOTA_WINDOW_SECONDS, log_lines
-from taplist.streaming.common import append_new, paths, run_to_end, scratch, table_stream
+from taplist.streaming.common import paths, run_to_end, scratch, table_stream, write_batch_partitions
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -15,20 +15,27 @@ MICROS_PER_DAY = 86_400_000_000
 # ------------------------------------------------------------------ kept request log
 
 
-def start_request_log(spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int | None = None) -> None:
-    """Stream the request log into ``target``: redacted lines, one per request id, partitioned by UTC date."""
+def start_request_log(spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int | None = None,
+                      lateness: str = "3 hours") -> None:
+    """Stream the request log into ``target``: redacted lines, one per request id, partitioned by UTC date.
+
+    Repeated deliveries are dropped by request id in the streaming state,
+    which the watermark bounds to ``lateness`` of event time; a row up to that
+    late is still kept.  Each micro-batch writes its own folders, replaced as
+    a whole if the batch runs again, so restarts add nothing twice.
+    """
     day = F.date_from_unix_date(F.floor(F.unix_micros("started_at") / F.lit(MICROS_PER_DAY)).cast("int"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = log_lines(batch.dropDuplicates(["request_id"])).withColumn("log_date", day)
-        append_new(lines, target, "request_id", "log_date")
+        write_batch_partitions(log_lines(batch).withColumn("log_date", day), target, "log_date", batch_id)
 
     stream = table_stream(spark, source, "api_requests", max_files)
-    run_to_end(stream.writeStream.foreachBatch(write_batch), checkpoint)
+    unique = stream.withWatermark("started_at", lateness).dropDuplicatesWithinWatermark(["request_id"])
+    run_to_end(unique.writeStream.foreachBatch(write_batch), checkpoint)
 
 
 def read_request_log(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).drop("log_date")
+    return spark.read.parquet(target).drop("log_date", "batch_id")
 
 
 def request_log_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,15 +89,29 @@ def request_quota_stream(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ audit trail ingest
 
 
-def start_activity_ingest(spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int | None = None) -> None:
-    """Stream the audit trail into ``target``, one row per id, partitioned by created_date; late rows kept."""
+def start_activity_ingest(spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int | None = None,
+                          lateness: str = "4 days") -> None:
+    """Stream the audit trail into ``target``, one row per id, partitioned by created_date; late rows kept.
+
+    De-duplication keys on (id, created_at) under a watermark of ``lateness``,
+    so the state holds only that much event time; rows up to that late are
+    kept.  created_at has no time zone, so the watermark runs on its UTC
+    reading.  Each micro-batch replaces only its own folders, so a re-run
+    batch adds nothing twice.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("created_date", F.to_date("created_at"))
-        append_new(rows, target, "id", "created_date")
+        rows = batch.drop("_event").withColumn("created_date", F.to_date("created_at"))
+        write_batch_partitions(rows, target, "created_date", batch_id)
 
     stream = table_stream(spark, source, "activity_log", max_files)
-    run_to_end(stream.writeStream.foreachBatch(write_batch), checkpoint)
+    event = F.to_utc_timestamp(F.col("created_at").cast("timestamp"), "UTC")
+    unique = (
+        stream.withColumn("_event", event)
+        .withWatermark("_event", lateness)
+        .dropDuplicates(["id", "_event"])
+    )
+    run_to_end(unique.writeStream.foreachBatch(write_batch), checkpoint)
 
 
 def read_activity(spark: SparkSession, target: str) -> DataFrame:

@@ -44,7 +44,7 @@ def _same(a, b):
 @pytest.mark.parametrize("folder", ["odd"])
 def test_request_log_stream_survives_restarts(spark, request, folder, scratch):
     path = request.getfixturevalue(folder)
-    src, staged = _split_source(spark, path, "api_requests", scratch)
+    src, staged = _split_source(spark, path, "api_requests", scratch, arrival="started_at")
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     for n, stage in enumerate(staged):
         _arrive(stage, src, "api_requests", n)
@@ -68,7 +68,7 @@ def test_quota_stream_equals_batch(spark, odd, scratch):
 
 
 def test_activity_ingest_dedups_across_restarts(spark, odd, scratch):
-    src, staged = _split_source(spark, odd, "activity_log", scratch)
+    src, staged = _split_source(spark, odd, "activity_log", scratch, arrival="created_at")
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     for n, stage in enumerate(staged):
         _arrive(stage, src, "activity_log", n)
