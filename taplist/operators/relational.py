@@ -84,12 +84,6 @@ def lookup(df: DataFrame, dim: DataFrame, left_key, columns: dict[str, str], dim
     return joined_hot.unionByName(joined_cold)
 
 
-def without_deleted_parent(df: DataFrame, parents: DataFrame, key: str, parent_key: str = "id") -> DataFrame:
-    """Drop rows whose parent exists and is soft-deleted; null or unmatched keys stay."""
-    dead = parents.filter(F.col("deleted_at").isNotNull()).select(F.col(parent_key).alias("_dead_parent"))
-    return df.join(dead, F.col(key) == F.col("_dead_parent"), "left_anti")
-
-
 def tagged_union(frames: dict[str, DataFrame], tag_col: str) -> DataFrame:
     """Stack frames of different entities with a literal source tag; missing columns become null."""
     out = None
@@ -105,6 +99,6 @@ def exists_flag(probes: DataFrame, rows: DataFrame, on: list[tuple[Column, str]]
     for probe_col, row_col in on:
         c = probe_col == F.col(row_col)
         cond = c if cond is None else cond & c
-    hit = rows.select(*{rc for _, rc in on}, F.col(id_col).alias(found_id))
+    hit = rows.select(*[rc for _, rc in on], F.col(id_col).alias(found_id))
     joined = probes.join(hit, cond, "left")
     return joined.withColumn(flag, F.col(found_id).isNotNull())

@@ -106,6 +106,46 @@ def beer_review_pages(spark: SparkSession, folder: str, limit=None, offset=None)
     )
 
 
+def deleted_beer_detail(spark: SparkSession, folder: str, limit=None, offset=None) -> DataFrame:
+    """Every soft-deleted beer with names, decoded abv and a nested page of its live reviews.
+
+    Each beer gets its live reviews ranked newest created first (nulls
+    first, then id descending); the page (offset, offset + limit] is nested
+    as an array in rank order, each review with author name and live photos
+    (newest first).  review_total counts the beer's live reviews.
+    """
+    from taplist.plans.beers import BEER_COLUMNS, beer_rows
+
+    limit, offset = page_bounds(limit, offset)
+    c = model.load(spark, folder, ["beers", "breweries", "users", "beer_reviews", "review_photos"])
+    dead = beer_rows(visible(c["beers"], "true"), c["breweries"], c["users"]).select(*BEER_COLUMNS, "deleted_at")
+    reviews = once_per_key(visible(c["beer_reviews"], LIVE)).filter(F.col("beer_id").isNotNull())
+    reviews = reviews.join(dead.select(F.col("id").alias("_dead")), F.col("beer_id") == F.col("_dead"), "left_semi")
+    page = top_k_per_key(
+        reviews.select("beer_id", "id", "rating", "review", "author_id", "date_created", "date_updated"),
+        "beer_id", [F.col("date_created").desc_nulls_first(), F.col("id").desc()], limit, offset,
+    )
+    page = lookup(page, c["users"], "author_id", {"author_name": "display_name"})
+    photos = nest_photos(
+        visible(c["review_photos"], LIVE).join(page.select(F.col("id").alias("_pr")), F.col("review_id") == F.col("_pr"), "left_semi"),
+        order="newest",
+    )
+    page = with_photos(page, photos)
+    element = F.struct(
+        "rank",
+        F.struct("id", "rating", "review", "author_id", "author_name", "date_created", "date_updated", "photos").alias("r"),
+    )
+    nested = page.groupBy(F.col("beer_id").alias("_nb")).agg(
+        F.transform(F.array_sort(F.collect_list(element)), lambda e: e["r"]).alias("reviews"),
+        F.first("total").alias("review_total"),
+    )
+    out = dead.join(nested, F.col("id") == F.col("_nb"), "left")
+    return out.select(
+        *BEER_COLUMNS, "deleted_at", F.coalesce("review_total", F.lit(0)).cast("long").alias("review_total"),
+        F.coalesce("reviews", F.array()).alias("reviews"),
+    )
+
+
 def own_review(spark: SparkSession, folder: str) -> DataFrame:
     """For each queued review insert, the actor's existing review of that beer, deleted or not."""
     c = model.load(spark, folder, ["change_requests", "beer_reviews"])
@@ -242,3 +282,25 @@ LEFT JOIN beers b ON b.id = r.beer_id
 LEFT JOIN breweries br ON br.id = b.brewery_id
 WHERE b.deleted_at IS NULL
 """
+
+DELETED_BEER_DETAIL_SQL = """
+WITH r AS (SELECT DISTINCT ON (id) * FROM beer_reviews WHERE deleted_at IS NULL AND beer_id IS NOT NULL),
+k AS (SELECT r.*, row_number() OVER (PARTITION BY beer_id ORDER BY date_created DESC NULLS FIRST, id DESC) AS rn,
+             count(*) OVER (PARTITION BY beer_id) AS n FROM r),
+p AS (SELECT review_id, list({'id': id, 'photo_url': photo_url, 'date_updated': date_updated, 'position': position}
+                            ORDER BY date_created DESC NULLS FIRST, id DESC) AS photos
+      FROM review_photos WHERE deleted_at IS NULL GROUP BY review_id),
+nested AS (SELECT k.beer_id, max(k.n) AS review_total,
+                  list({'id': k.id, 'rating': k.rating, 'review': k.review, 'author_id': k.author_id,
+                        'author_name': u.display_name, 'date_created': k.date_created, 'date_updated': k.date_updated,
+                        'photos': coalesce(p.photos, [])} ORDER BY k.rn) AS reviews
+           FROM k LEFT JOIN users u ON u.id = k.author_id LEFT JOIN p ON p.review_id = k.id
+           WHERE k.rn <= 10 GROUP BY k.beer_id)
+SELECT b.id, b.name, b.brewery_id, br.name AS brewery_name, b.description, b.style, b.ibu,
+       CAST(b.abv AS DOUBLE) / 10 AS abv, b.color, b.cover_image, b.author_id, u.display_name AS author_name,
+       b.date_created, b.date_updated, b.deleted_at,
+       coalesce(nested.review_total, 0) AS review_total, coalesce(nested.reviews, []) AS reviews
+FROM beers b LEFT JOIN breweries br ON br.id = b.brewery_id LEFT JOIN users u ON u.id = b.author_id
+LEFT JOIN nested ON nested.beer_id = b.id
+WHERE b.deleted_at IS NOT NULL
+"""

@@ -11,6 +11,7 @@ CASES = [
     (reviews.deleted_reviews, reviews.DELETED_REVIEWS_SQL),
     (reviews.deleted_photos, reviews.DELETED_PHOTOS_SQL),
     (reviews.admin_reviews, reviews.ADMIN_REVIEWS_LIVE_SQL),
+    (reviews.deleted_beer_detail, reviews.DELETED_BEER_DETAIL_SQL),
 ]
 
 
