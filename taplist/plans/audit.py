@@ -11,8 +11,7 @@ from taplist import model
 from taplist.functions.expressions import stable_uuid
 from taplist.plans import changes as C
 from taplist.plans import lifecycle as L
-from taplist.plans.batch import ChangeResult, run_time
-from taplist.plans.quality import distinct_changes
+from taplist.plans.batch import CHECKED, ChangeResult, run_time, with_checked_changes
 from taplist.session import checkpoint_dir
 
 # The audit action logged for each (operation, table) that succeeds: the 19
@@ -126,10 +125,10 @@ def apply_all(c: model.Catalog, now=None) -> ChangeResult:
     including the audit trail with the new rows appended.
     """
     now = run_time(now)
-    changes = distinct_changes(c["change_requests"])
+    current = with_checked_changes(c)
+    changes = current[CHECKED]
     outcomes = []
     audit = []
-    current = c
     checkpoint_dir(c["change_requests"].sparkSession)
     kinds = {(r.op, r.entity) for r in changes.select("op", "entity").distinct().collect()}
     for op, entity, fn in ORDER:
@@ -137,9 +136,9 @@ def apply_all(c: model.Catalog, now=None) -> ChangeResult:
         if not any((op, e) in kinds for e in entities):
             continue
         result = fn(current, now)
-        done = result.outcomes.select("seq", "status").checkpoint(eager=True)
-        outcomes.append(done)
-        audit.append(audit_rows(result.outcomes, changes, now).checkpoint(eager=True))
+        done = result.outcomes.select("seq", "status", *(["id"] if "id" in result.outcomes.columns else [])).checkpoint(eager=True)
+        outcomes.append(done.select("seq", "status"))
+        audit.append(audit_rows(done, changes, now))
         if done.filter(F.col("status") == "applied").isEmpty():
             continue
         # Each kind reads the tables the previous kinds left; a reliable
@@ -157,14 +156,23 @@ def apply_all(c: model.Catalog, now=None) -> ChangeResult:
     tables = dict(current.tables)
     tables["activity_log"] = c["activity_log"].unionByName(new_audit)
     tables.pop("change_requests", None)
+    tables.pop(CHECKED, None)
     return ChangeResult(all_outcomes.select("seq", "op", "entity", "status"), tables)
 
 
 def audit_events_frame(c: model.Catalog, now=None) -> DataFrame:
     """The audit rows a batch of changes adds, each kind judged against the same starting tables."""
     now = run_time(now)
-    changes = distinct_changes(c["change_requests"])
-    parts = [audit_rows(fn(c, now).outcomes, changes, now) for _, _, fn in ORDER]
+    c = with_checked_changes(c)
+    changes = c[CHECKED]
+    kinds = {(r.op, r.entity) for r in changes.select("op", "entity").distinct().collect()}
+    parts = [
+        audit_rows(fn(c, now).outcomes, changes, now)
+        for op, entity, fn in ORDER
+        if any((op, e) in kinds for e in (("beers_favorites", "breweries_favorites") if entity == "favorites" else (entity,)))
+    ]
+    if not parts:
+        return c["change_requests"].sparkSession.createDataFrame([], model.schema_of("activity_log"))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -37,12 +37,31 @@ def run_time(now=None) -> dt.datetime:
     return now
 
 
+CHECKED = "_checked_changes"
+
+
+def checked_changes(changes: DataFrame) -> DataFrame:
+    """Distinct queued changes with their validation errors and ``valid`` flag."""
+    ch = distinct_changes(changes)
+    return ch.withColumn("errors", error_names(ch)).withColumn("valid", F.size("errors") == 0)
+
+
+def with_checked_changes(catalog: model.Catalog) -> model.Catalog:
+    """The catalogue carrying its change batch already de-duplicated and validated (checkpointed once)."""
+    checkpoint_dir(catalog["change_requests"].sparkSession)
+    checked = checked_changes(catalog["change_requests"]).checkpoint(eager=True)
+    return catalog.replace(**{CHECKED: checked})
+
+
 def changes_of(catalog: model.Catalog, op, entities) -> DataFrame:
     """Distinct queued changes of one kind, with their validation errors."""
     ops = [op] if isinstance(op, str) else list(op)
     ents = [entities] if isinstance(entities, str) else list(entities)
-    ch = distinct_changes(catalog["change_requests"]).filter(F.col("op").isin(*ops) & F.col("entity").isin(*ents))
-    return ch.withColumn("errors", error_names(ch)).withColumn("valid", F.size("errors") == 0)
+    if CHECKED in catalog.tables:
+        checked = catalog[CHECKED]
+    else:
+        checked = checked_changes(catalog["change_requests"])
+    return checked.filter(F.col("op").isin(*ops) & F.col("entity").isin(*ents))
 
 
 def named_rows(table: DataFrame, keys: DataFrame, column: str = "id") -> DataFrame:
