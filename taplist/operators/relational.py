@@ -93,6 +93,21 @@ def tagged_union(frames: dict[str, DataFrame], tag_col: str) -> DataFrame:
     return out
 
 
+def union_by_columns(frames: dict[str, DataFrame], required: list[str], tag_col: str, allow=None) -> DataFrame | None:
+    """Stack, with a source tag, every frame that has all ``required`` columns (and is in ``allow``).
+
+    Frames are chosen by their schema (``df.columns``), so a table that gains
+    the columns joins the union without code changes; ``allow`` narrows the
+    choice to named tables.
+    """
+    chosen = {
+        name: df.select(*required)
+        for name, df in frames.items()
+        if all(c in df.columns for c in required) and (allow is None or name in allow)
+    }
+    return tagged_union(chosen, tag_col) if chosen else None
+
+
 def exists_flag(probes: DataFrame, rows: DataFrame, on: list[tuple[Column, str]], id_col: str, flag: str, found_id: str) -> DataFrame:
     """Left join on a unique key; flag whether a row exists and give its id."""
     cond = None
