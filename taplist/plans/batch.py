@@ -151,11 +151,6 @@ def overlay(table: DataFrame, updates: DataFrame, key: str, new_values: dict[str
     return joined.select(*cols)
 
 
-def remove(table: DataFrame, ids: DataFrame, key: str = "id", id_col: str = "id") -> DataFrame:
-    """Table without the rows whose ``key`` is in ``ids``."""
-    return table.join(ids.select(F.col(id_col).alias("_rm")), F.col(key) == F.col("_rm"), "left_anti")
-
-
 def cover_path(now: dt.datetime, row_id: Column, original_name: Column) -> Column:
     """'/uploads/CoverImage-{millis}-{row id}{extension}', unique per row within a batch."""
     millis = int(now.replace(tzinfo=now.tzinfo or dt.timezone.utc).timestamp() * 1000)

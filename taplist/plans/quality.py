@@ -67,15 +67,6 @@ def accepted_uploads(changes: DataFrame) -> DataFrame:
     return v.select("seq", "upload_index", "originalname", "mimetype", "size")
 
 
-def accepted_upload_summary(changes: DataFrame) -> DataFrame:
-    """Per change: number of accepted uploads and the (sorted) upload indexes."""
-    acc = accepted_uploads(changes)
-    return acc.groupBy("seq").agg(
-        F.count(F.lit(1)).alias("accepted_count"),
-        F.array_sort(F.collect_list(F.struct("upload_index", "originalname"))).alias("accepted"),
-    )
-
-
 # ---------------------------------------------------------------- validation
 
 
@@ -192,9 +183,15 @@ def validation(changes: DataFrame) -> DataFrame:
     return checked.withColumn("valid", F.size("errors") == 0)
 
 
-def validate_change_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Validity and failing fields of every queued change."""
+def validate_change_requests(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Validity and failing fields of every queued change.
+
+    With ``quarantine``, the invalid changes and their errors are also
+    appended to that table.
+    """
     changes = model.read_table(spark, folder, "change_requests")
+    if quarantine:
+        write_quarantine(split_valid(changes)[1], quarantine)
     return validation(changes).select("seq", "valid", "errors")
 
 

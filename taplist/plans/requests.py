@@ -44,9 +44,16 @@ def log_lines(requests: DataFrame) -> DataFrame:
     return redacted_bodies(lines)
 
 
-def request_log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The kept request log, one line per distinct request."""
-    return log_lines(distinct_requests(spark, folder))
+def request_log_lines(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The kept request log, one line per distinct request.
+
+    With ``target``, the lines are also appended to that folder,
+    partitioned by the UTC date of the request.
+    """
+    lines = log_lines(distinct_requests(spark, folder))
+    if target:
+        write_request_log(lines, target)
+    return lines
 
 
 def write_request_log(lines: DataFrame, target: str) -> None:

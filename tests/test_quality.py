@@ -122,3 +122,17 @@ def test_constraints_against_brute_force(spark):
         ("beer_reviews", "fk_author_id", uid(33)), ("beer_reviews", "fk_beer_id", uid(33)),
     }
     assert got == want
+
+
+def test_invalid_changes_go_to_quarantine(spark, sf001, scratch):
+    import os
+
+    target = os.path.join(scratch, "quarantine")
+    result = quality.validate_change_requests(spark, sf001, quarantine=target)
+    invalid = {r.seq for r in result.filter(~F.col("valid")).collect()}
+    kept = spark.read.parquet(target)
+    assert {r.seq for r in kept.collect()} == invalid
+    assert kept.filter(F.size("errors") == 0).count() == 0
+    valid, _ = quality.split_valid(model.read_table(spark, sf001, "change_requests"))
+    assert valid.count() == result.filter(F.col("valid")).count()
+    assert valid.filter(F.col("beer.name").isNotNull() & (F.col("beer.name") != F.trim(F.col("beer.name")))).count() == 0

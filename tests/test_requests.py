@@ -136,3 +136,15 @@ def test_offenders_cover_exact_counts(spark, sf01):
     reqs = rq.model.read_table(spark, sf01, "api_requests")
     got = {(r.ip, r.window_start): r.est_requests for r in rq.quota_offenders(reqs, 3).collect()}
     assert got == want
+
+
+def test_log_lines_written_by_date(spark, sf001, scratch):
+    import os
+
+    target = os.path.join(scratch, "kept")
+    lines = rq.request_log_lines(spark, sf001, target)
+    back = spark.read.parquet(target)
+    assert back.count() == lines.count()
+    days = {r.log_date for r in back.select("log_date").distinct().collect()}
+    assert days == {r.d for r in lines.select(F.to_date("started_at").alias("d")).distinct().collect()}
+    assert any(name.startswith("log_date=") for name in os.listdir(target))
