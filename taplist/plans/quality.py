@@ -433,3 +433,17 @@ CHECK_FOREIGN_KEYS_SQL = " UNION ".join(
     f"WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT id FROM {p} WHERE id IS NOT NULL)"
     for t, c, p in FOREIGN_KEYS
 )
+
+LOOKUP_TARGETS_SQL = """
+WITH c AS (SELECT DISTINCT ON (seq) seq, entity, target_id FROM change_requests WHERE target_id IS NOT NULL),
+t AS (
+  SELECT DISTINCT 'beers' AS e, id, author_id AS owner_id, deleted_at IS NOT NULL AS deleted, cover_image AS file_path FROM beers
+  UNION ALL SELECT DISTINCT 'breweries', id, author_id, deleted_at IS NOT NULL, cover_image FROM breweries
+  UNION ALL SELECT DISTINCT 'beer_reviews', id, author_id, deleted_at IS NOT NULL, NULL FROM beer_reviews
+  UNION ALL SELECT DISTINCT 'review_photos', id, user_id, deleted_at IS NOT NULL, photo_url FROM review_photos
+  UNION ALL SELECT DISTINCT 'beers_favorites', id, user_id, NULL, NULL FROM beers_favorites
+  UNION ALL SELECT DISTINCT 'breweries_favorites', id, user_id, NULL, NULL FROM breweries_favorites
+  UNION ALL SELECT DISTINCT 'users', id, id, NULL, profile_img_url FROM users)
+SELECT c.seq, t.id IS NOT NULL AS found, t.deleted, t.owner_id, t.file_path
+FROM c LEFT JOIN t ON t.e = c.entity AND t.id = c.target_id
+"""

@@ -239,3 +239,16 @@ SELECT DISTINCT ON (request_id) request_id, started_at, method, url, status,
        ELSE CAST(floor((epoch_us(finished_at) - epoch_us(started_at)) / 1000) AS BIGINT) || 'ms' END AS duration, ip
 FROM api_requests
 """
+
+QUOTA_WINDOW_COUNTS_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) request_id, ip, started_at FROM api_requests)
+SELECT ip, make_timestamptz((epoch_us(started_at) // 60000000) * 60000000) AS window_start,
+       count(*) AS requests, greatest(count(*) - 200, 0) AS over_limit
+FROM r GROUP BY 1, 2
+"""
+
+QUOTA_OFFENDERS_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) request_id, ip, started_at FROM api_requests)
+SELECT ip, make_timestamptz((epoch_us(started_at) // 60000000) * 60000000) AS window_start, count(*) AS est_requests
+FROM r GROUP BY 1, 2 HAVING count(*) > 200
+"""

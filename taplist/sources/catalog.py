@@ -110,3 +110,9 @@ def bulk_load_catalog(spark: SparkSession, folder: str, target: str | None = Non
     target = target or scratch_dir(spark, "bulk-load")
     tables = {name: model.read_table(spark, folder, name) for name in model.CATALOG_TABLES}
     return bulk_load(spark, tables, target)
+
+
+LOAD_CATALOG_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count, count(DISTINCT id) AS distinct_ids FROM {name}"
+    for name in model.CATALOG_TABLES
+)

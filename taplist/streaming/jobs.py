@@ -174,3 +174,10 @@ def rating_summary_stream(spark: SparkSession, folder: str) -> DataFrame:
     out, ck = paths(scratch(spark, "ratings"))
     start_rating_summary(spark, folder, out, ck)
     return read_rating_summary(spark, out)
+
+
+ACTIVITY_INGEST_SQL = """
+SELECT DISTINCT ON (id) id, user_id, action, entity_type, entity_id, metadata, created_at,
+       CAST(created_at AS DATE) AS created_date
+FROM activity_log
+"""

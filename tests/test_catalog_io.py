@@ -32,3 +32,11 @@ def test_bulk_load_round_trip(spark, odd, scratch):
     assert again == out
     reviews = catalog.read_published(spark, scratch, "beer_reviews")
     assert reviews.count() == reviews.select("id").distinct().count() or reviews.count() == reviews.distinct().count()
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_load_catalog_matches_sql(spark, request, folder):
+    from tests.oracle import assert_matches
+
+    path = request.getfixturevalue(folder)
+    assert_matches(catalog.load_catalog(spark, path), path, catalog.LOAD_CATALOG_SQL)

@@ -136,3 +136,9 @@ def test_invalid_changes_go_to_quarantine(spark, sf001, scratch):
     valid, _ = quality.split_valid(model.read_table(spark, sf001, "change_requests"))
     assert valid.count() == result.filter(F.col("valid")).count()
     assert valid.filter(F.col("beer.name").isNotNull() & (F.col("beer.name") != F.trim(F.col("beer.name")))).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_lookup_targets_match_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    assert_matches(quality.lookup_targets(spark, path), path, quality.LOOKUP_TARGETS_SQL)

@@ -148,3 +148,11 @@ def test_log_lines_written_by_date(spark, sf001, scratch):
     days = {r.log_date for r in back.select("log_date").distinct().collect()}
     assert days == {r.d for r in lines.select(F.to_date("started_at").alias("d")).distinct().collect()}
     assert any(name.startswith("log_date=") for name in os.listdir(target))
+
+
+@pytest.mark.parametrize("folder", ["sf001", "sf01"])
+def test_offenders_match_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    assert_matches(rq.quota_offenders_approx(spark, path, limit=200), path, rq.QUOTA_OFFENDERS_SQL)
+    low = rq.QUOTA_OFFENDERS_SQL.replace("> 200", "> 2")
+    assert_matches(rq.quota_offenders_approx(spark, path, limit=2), path, low)

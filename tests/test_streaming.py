@@ -89,3 +89,11 @@ def test_rating_stream_equals_batch(spark, odd, scratch):
     _arrive(staged[2], src, "beer_reviews", 5)
     jobs.start_rating_summary(spark, src, out, ck)
     _same(jobs.read_rating_summary(spark, out), rating_summary(model.read_table(spark, odd, "beer_reviews")))
+
+
+def test_stream_jobs_match_sql(spark, odd):
+    from tests.oracle import assert_matches
+
+    assert_matches(jobs.activity_log_ingest(spark, odd), odd, jobs.ACTIVITY_INGEST_SQL)
+    assert_matches(jobs.request_quota_stream(spark, odd).select("ip", "window_start", "requests", "over_limit"), odd,
+                   rq.QUOTA_WINDOW_COUNTS_SQL)
