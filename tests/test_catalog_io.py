@@ -40,3 +40,17 @@ def test_load_catalog_matches_sql(spark, request, folder):
 
     path = request.getfixturevalue(folder)
     assert_matches(catalog.load_catalog(spark, path), path, catalog.LOAD_CATALOG_SQL)
+
+
+def test_failed_publish_leaves_the_previous_version(spark, odd, scratch):
+    from pyspark.sql import functions as F
+
+    users = model.read_table(spark, odd, "users")
+    first = catalog.publish(spark, {"users": users}, scratch)
+    # made-up failing input: the second table raises while it is written
+    broken = users.withColumn("id", F.raise_error(F.lit("write failed on purpose")))
+    with pytest.raises(Exception):
+        catalog.publish(spark, {"users": users.limit(1), "beers": broken}, scratch)
+    paths = catalog.committed_paths(spark, scratch)
+    assert paths["users"].endswith(f"v-{first}") and "beers" not in paths
+    assert catalog.read_published(spark, scratch, "users").count() == users.count()
