@@ -145,7 +145,17 @@ def apply_all(c: model.Catalog, now=None) -> ChangeResult:
         # checkpoint of the tables it changed keeps the plans of later kinds
         # from growing with every kind before them.  Kinds absent from the
         # batch, or with nothing applied, leave the tables as they were.
-        tables = {k: v.checkpoint(eager=True) for k, v in result.tables.items() if not k.startswith("_")}
+        tables = {}
+        for name, table in result.tables.items():
+            if name.startswith("_"):
+                continue
+            added = result.tables.get(f"_added_{name}")
+            if added is not None:
+                # An insert only appends: keep the table as it was plus the
+                # checkpointed new rows, instead of rewriting the whole table.
+                tables[name] = current[name].unionByName(added.checkpoint(eager=True))
+            else:
+                tables[name] = table.checkpoint(eager=True)
         current = current.replace(**tables)
     spark = changes.sparkSession
     if not outcomes:
