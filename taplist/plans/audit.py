@@ -150,10 +150,16 @@ def apply_all(c: model.Catalog, now=None) -> ChangeResult:
             if name.startswith("_"):
                 continue
             added = result.tables.get(f"_added_{name}")
+            removed = result.tables.get(f"_removed_{name}")
             if added is not None:
                 # An insert only appends: keep the table as it was plus the
                 # checkpointed new rows, instead of rewriting the whole table.
                 tables[name] = current[name].unionByName(added.checkpoint(eager=True))
+            elif removed is not None:
+                # A removal only drops rows: keep the table as it was minus
+                # the checkpointed ids, again without a rewrite.
+                gone = removed.toDF("_gone").checkpoint(eager=True)
+                tables[name] = current[name].join(gone, F.col("id") == F.col("_gone"), "left_anti")
             else:
                 tables[name] = table.checkpoint(eager=True)
         current = current.replace(**tables)

@@ -218,6 +218,13 @@ def _purge_checks(c: model.Catalog, entity: str, extra: dict | None = None):
     return settle(ch, "target_id")
 
 
+def _without(c: model.Catalog, tables: dict, table: str, ids: DataFrame) -> None:
+    """Set ``table`` without the rows whose id is in ``ids``, and record those ids as ``_removed_{table}``."""
+    gone = ids.select(F.col(ids.columns[0]).alias("_g"))
+    tables[table] = c[table].join(gone, F.col("id") == F.col("_g"), "left_anti")
+    tables[f"_removed_{table}"] = gone
+
+
 def _under(child: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Child rows whose ``key`` is one of the parent ids, tagged with the purging change's seq."""
     p = parents.select(F.col("seq"), F.col("id").alias("_pk"))
@@ -227,10 +234,11 @@ def _under(child: DataFrame, parents: DataFrame, key: str) -> DataFrame:
 def purge_photos_result(c: model.Catalog, now=None) -> ChangeResult:
     ch = _purge_checks(c, "review_photos", {"t_path": "photo_url"})
     ok = applied(ch)
-    photos = c["review_photos"].join(ok.select(F.col("target_id").alias("_g")), F.col("id") == F.col("_g"), "left_anti")
+    tables = {}
+    _without(c, tables, "review_photos", ok.select("target_id"))
     out = ch.select("seq", "status", F.when(F.col("status") == APPLIED, F.col("t_path")).alias("freed_path"))
-    manifest = ok.filter(F.col("t_path").isNotNull()).select("seq", F.lit("photo").alias("kind"), F.col("t_path").alias("path"))
-    return ChangeResult(out, {"review_photos": photos, "_manifest": manifest})
+    tables["_manifest"] = ok.filter(F.col("t_path").isNotNull()).select("seq", F.lit("photo").alias("kind"), F.col("t_path").alias("path"))
+    return ChangeResult(out, tables)
 
 
 def purge_reviews_result(c: model.Catalog, now=None) -> ChangeResult:
@@ -238,12 +246,14 @@ def purge_reviews_result(c: model.Catalog, now=None) -> ChangeResult:
     ok = applied(ch)
     gone_reviews = ok.select("seq", F.col("target_id").alias("id"))
     gone_photos = _under(c["review_photos"], gone_reviews, "review_id")
-    reviews = c["beer_reviews"].join(gone_reviews.select(F.col("id").alias("_g")), F.col("id") == F.col("_g"), "left_anti")
-    photos = c["review_photos"].join(gone_photos.select(F.col("id").alias("_g")), F.col("id") == F.col("_g"), "left_anti")
+    tables = {}
+    _without(c, tables, "beer_reviews", gone_reviews.select("id"))
+    _without(c, tables, "review_photos", gone_photos.select("id"))
     counts = gone_photos.groupBy("seq").agg(F.countDistinct("id").alias("photos_removed"))
     out = _attach_counts(ch.select("seq", "status"), [counts], ["photos_removed"])
-    manifest = gone_photos.filter(F.col("photo_url").isNotNull()).select("seq", F.lit("photo").alias("kind"), F.col("photo_url").alias("path"))
-    return ChangeResult(out, {"beer_reviews": reviews, "review_photos": photos, "_manifest": manifest})
+    tables["_manifest"] = gone_photos.filter(F.col("photo_url").isNotNull()).select(
+        "seq", F.lit("photo").alias("kind"), F.col("photo_url").alias("path"))
+    return ChangeResult(out, tables)
 
 
 def purge_beers_result(c: model.Catalog, now=None) -> ChangeResult:
@@ -253,12 +263,11 @@ def purge_beers_result(c: model.Catalog, now=None) -> ChangeResult:
     gone_reviews = _under(c["beer_reviews"], gone_beers, "beer_id")
     gone_photos = _under(c["review_photos"], gone_reviews.select("seq", "id"), "review_id")
     gone_favs = _under(c["beers_favorites"], gone_beers, "beer_id")
-    tables = {
-        "beers": c["beers"].join(gone_beers.select(F.col("id").alias("_g")), F.col("id") == F.col("_g"), "left_anti"),
-        "beer_reviews": c["beer_reviews"].join(gone_reviews.select(F.col("id").alias("_g")), F.col("id") == F.col("_g"), "left_anti"),
-        "review_photos": c["review_photos"].join(gone_photos.select(F.col("id").alias("_g")), F.col("id") == F.col("_g"), "left_anti"),
-        "beers_favorites": c["beers_favorites"].join(gone_favs.select(F.col("id").alias("_g")), F.col("id") == F.col("_g"), "left_anti"),
-    }
+    tables = {}
+    _without(c, tables, "beers", gone_beers.select("id"))
+    _without(c, tables, "beer_reviews", gone_reviews.select("id"))
+    _without(c, tables, "review_photos", gone_photos.select("id"))
+    _without(c, tables, "beers_favorites", gone_favs.select("id"))
     counts = [
         gone_reviews.groupBy("seq").agg(F.countDistinct("id").alias("reviews_removed")),
         gone_photos.groupBy("seq").agg(F.countDistinct("id").alias("photos_removed")),
@@ -282,17 +291,12 @@ def purge_breweries_result(c: model.Catalog, now=None) -> ChangeResult:
     gone_beer_favs = _under(c["beers_favorites"], gone_beers.select("seq", "id"), "beer_id")
     gone_brewery_favs = _under(c["breweries_favorites"], gone_breweries.select("seq", "id"), "brewery_id")
 
-    def minus(table, gone):
-        return c[table].join(gone.select(F.col("id").alias("_g")), F.col("id") == F.col("_g"), "left_anti")
-
-    tables = {
-        "breweries": minus("breweries", gone_breweries),
-        "beers": minus("beers", gone_beers),
-        "beer_reviews": minus("beer_reviews", gone_reviews),
-        "review_photos": minus("review_photos", gone_photos),
-        "beers_favorites": minus("beers_favorites", gone_beer_favs),
-        "breweries_favorites": minus("breweries_favorites", gone_brewery_favs),
-    }
+    tables = {}
+    for table, gone in (
+        ("breweries", gone_breweries), ("beers", gone_beers), ("beer_reviews", gone_reviews),
+        ("review_photos", gone_photos), ("beers_favorites", gone_beer_favs), ("breweries_favorites", gone_brewery_favs),
+    ):
+        _without(c, tables, table, gone.select("id"))
     favs = gone_beer_favs.select("seq", "id").unionByName(gone_brewery_favs.select("seq", "id"))
     counts = [
         gone_beers.groupBy("seq").agg(F.countDistinct("id").alias("beers_removed")),
@@ -339,11 +343,10 @@ def delete_users_result(c: model.Catalog, now=None) -> ChangeResult:
     gone_beer_favs = _under(c["beers_favorites"], ok, "user_id")
     gone_brewery_favs = _under(c["breweries_favorites"], ok, "user_id")
     favs = gone_beer_favs.select("seq", "id").unionByName(gone_brewery_favs.select("seq", "id"))
-    tables = {
-        "users": c["users"].join(ok.select(F.col("id").alias("_g")), F.col("id") == F.col("_g"), "left_anti"),
-        "beers_favorites": c["beers_favorites"].join(gone_beer_favs.select(F.col("id").alias("_g")), F.col("id") == F.col("_g"), "left_anti"),
-        "breweries_favorites": c["breweries_favorites"].join(gone_brewery_favs.select(F.col("id").alias("_g")), F.col("id") == F.col("_g"), "left_anti"),
-    }
+    tables = {}
+    _without(c, tables, "users", ok.select("id"))
+    _without(c, tables, "beers_favorites", gone_beer_favs.select("id"))
+    _without(c, tables, "breweries_favorites", gone_brewery_favs.select("id"))
     out = _attach_counts(ch.select("seq", "status"), [favs.groupBy("seq").agg(F.countDistinct("id").alias("favorites_removed"))], ["favorites_removed"])
     return ChangeResult(out, tables)
 
