@@ -2,7 +2,7 @@ import os
 
 from taplist.sources.catalog import read_published
 from taplist.streaming import change_queue
-from tests.builders import ADMIN, ALICE, BEER, BREWERY, CAROL, NOW, catalog, change, write_folder
+from tests.builders import ADMIN, ALICE, BEER, BREWERY, CAROL, NOW, catalog, change, uid, write_folder
 
 
 def _arrive(cat, scratch, source, n):
@@ -26,11 +26,16 @@ def test_queue_applies_each_change_once_across_restarts(spark, scratch):
     _arrive(first, scratch, source, 1)
     change_queue.start_change_queue(spark, initial, source, target, ck, NOW)
     second = catalog(spark, [change(3, "soft_delete", "beers", actor=ADMIN, target_id=BEER),
-                             change(1, "insert", "beers", beer=form)])
+                             change(1, "insert", "beers", beer=form),
+                             change(4, "delete", "beers_favorites", actor=CAROL, target_id=uid(50)),
+                             change(5, "purge", "review_photos", actor=ADMIN, target_id=uid(41))])
     _arrive(second, scratch, source, 2)
     change_queue.start_change_queue(spark, initial, source, target, ck, NOW)
     outcomes = {(r.seq, r.status) for r in change_queue.read_outcomes(spark, target).collect()}
-    assert outcomes == {(1, "applied"), (2, "noop"), (3, "applied")}
+    assert outcomes == {(1, "applied"), (2, "noop"), (3, "applied"), (4, "applied"), (5, "applied")}
+    tables = os.path.join(target, "tables")
+    assert read_published(spark, tables, "beers_favorites").count() == 0
+    assert {r.id for r in read_published(spark, tables, "review_photos").collect()} == {uid(40)}
     beers = read_published(spark, os.path.join(target, "tables"), "beers")
     assert beers.filter("name = 'Fresh'").count() == 1
     assert beers.filter(f"id = '{BEER}'").first().deleted_at == NOW
