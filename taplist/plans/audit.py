@@ -151,17 +151,26 @@ def apply_all(c: model.Catalog, now=None) -> ChangeResult:
                 continue
             added = result.tables.get(f"_added_{name}")
             removed = result.tables.get(f"_removed_{name}")
-            if added is not None:
-                # An insert only appends: keep the table as it was plus the
-                # checkpointed new rows, instead of rewriting the whole table.
-                tables[name] = current[name].unionByName(added.checkpoint(eager=True))
-            elif removed is not None:
-                # A removal only drops rows: keep the table as it was minus
-                # the checkpointed ids, again without a rewrite.
-                gone = removed.toDF("_gone").checkpoint(eager=True)
-                tables[name] = current[name].join(gone, F.col("id") == F.col("_gone"), "left_anti")
-            else:
+            touched = result.tables.get(f"_touched_{name}")
+            if added is None and removed is None and touched is None:
                 tables[name] = table.checkpoint(eager=True)
+                continue
+            # The kind reports what it changed: appended rows, removed ids or
+            # the ids of edited rows.  The previous version is kept, minus the
+            # removed and edited ids, plus checkpointed new rows and the
+            # checkpointed after-images of edited rows, so no whole table is
+            # rewritten inside the batch.
+            kept = current[name]
+            if removed is not None:
+                gone = removed.toDF("_gone").checkpoint(eager=True)
+                kept = kept.join(gone, F.col("id") == F.col("_gone"), "left_anti")
+            if touched is not None:
+                ids = touched.toDF("_edited").distinct().checkpoint(eager=True)
+                after = table.join(ids, F.col("id") == F.col("_edited"), "left_semi").checkpoint(eager=True)
+                kept = kept.join(ids, F.col("id") == F.col("_edited"), "left_anti").unionByName(after)
+            if added is not None:
+                kept = kept.unionByName(added.checkpoint(eager=True))
+            tables[name] = kept
         current = current.replace(**tables)
     spark = changes.sparkSession
     if not outcomes:

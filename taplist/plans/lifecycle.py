@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from taplist import model
 from taplist.plans.batch import (
-    APPLIED, ChangeResult, applied, changes_of, first_status, run_time, settle, with_actor, with_target,
+    APPLIED, ChangeResult, applied, changes_of, first_status, named_rows, run_time, settle, with_actor, with_target,
 )
 
 
@@ -73,7 +73,7 @@ def soft_delete_beers_result(c: model.Catalog, now=None) -> ChangeResult:
         (~F.col("valid"), "invalid"), (~F.col("t_found"), "not_found"), (~_owner_or_admin(), "forbidden")))
     ch = settle(ch, "target_id")
     beers = _stamp(c["beers"], applied(ch).select("target_id"), "id", now)
-    return ChangeResult(ch.select("seq", "status"), {"beers": beers})
+    return ChangeResult(ch.select("seq", "status"), {"beers": beers, "_touched_beers": applied(ch).select("target_id")})
 
 
 def soft_delete_photos_result(c: model.Catalog, now=None) -> ChangeResult:
@@ -93,7 +93,7 @@ def soft_delete_photos_result(c: model.Catalog, now=None) -> ChangeResult:
         for col in c["review_photos"].columns
     ])
     out = ch.select("seq", "status", F.when(F.col("status") == APPLIED, F.coalesce(F.col("t_deleted"), _ts(now))).alias("deleted_at"))
-    return ChangeResult(out, {"review_photos": photos})
+    return ChangeResult(out, {"review_photos": photos, "_touched_review_photos": keys})
 
 
 def soft_delete_reviews_result(c: model.Catalog, now=None) -> ChangeResult:
@@ -108,7 +108,10 @@ def soft_delete_reviews_result(c: model.Catalog, now=None) -> ChangeResult:
     photos = _stamp(c["review_photos"], ok.select("target_id"), "review_id", now)
     live_photos = c["review_photos"].filter(F.col("deleted_at").isNull())
     out = _attach_counts(ch.select("seq", "status"), [_count_per(ok, live_photos, "target_id", "review_id", "photos_stamped")], ["photos_stamped"])
-    return ChangeResult(out, {"beer_reviews": reviews, "review_photos": photos})
+    return ChangeResult(out, {
+        "beer_reviews": reviews, "review_photos": photos, "_touched_beer_reviews": ok.select("target_id"),
+        "_touched_review_photos": named_rows(c["review_photos"], ok.select("target_id"), "review_id").select("id"),
+    })
 
 
 def soft_delete_breweries_result(c: model.Catalog, now=None) -> ChangeResult:
@@ -133,7 +136,11 @@ def soft_delete_breweries_result(c: model.Catalog, now=None) -> ChangeResult:
          _count_per(ok, live_reviews, "target_id", "brewery_id", "reviews_stamped")],
         ["beers_stamped", "reviews_stamped"],
     )
-    return ChangeResult(out, {"breweries": breweries, "beers": beers, "beer_reviews": reviews})
+    return ChangeResult(out, {
+        "breweries": breweries, "beers": beers, "beer_reviews": reviews,
+        "_touched_breweries": ok.select("target_id"), "_touched_beers": under.select("id"),
+        "_touched_beer_reviews": named_rows(c["beer_reviews"], under.select("id"), "beer_id").select("id"),
+    })
 
 
 # ------------------------------------------------------------------ restore
@@ -174,7 +181,7 @@ def restore_beers_result(c: model.Catalog, now=None) -> ChangeResult:
     now = run_time(now)
     ch = _restore_checks(c, "beers")
     beers = _clear(c["beers"], applied(ch).select("target_id"), "id", now)
-    return ChangeResult(ch.select("seq", "status"), {"beers": beers})
+    return ChangeResult(ch.select("seq", "status"), {"beers": beers, "_touched_beers": applied(ch).select("target_id")})
 
 
 def restore_reviews_result(c: model.Catalog, now=None) -> ChangeResult:
@@ -185,7 +192,10 @@ def restore_reviews_result(c: model.Catalog, now=None) -> ChangeResult:
     photos = _clear(c["review_photos"], ok.select("target_id"), "review_id", now)
     dead_photos = c["review_photos"].filter(F.col("deleted_at").isNotNull())
     out = _attach_counts(ch.select("seq", "status"), [_count_per(ok, dead_photos, "target_id", "review_id", "photos_restored")], ["photos_restored"])
-    return ChangeResult(out, {"beer_reviews": reviews, "review_photos": photos})
+    return ChangeResult(out, {
+        "beer_reviews": reviews, "review_photos": photos, "_touched_beer_reviews": ok.select("target_id"),
+        "_touched_review_photos": named_rows(c["review_photos"], ok.select("target_id"), "review_id").select("id"),
+    })
 
 
 def restore_breweries_result(c: model.Catalog, now=None) -> ChangeResult:
@@ -202,7 +212,11 @@ def restore_breweries_result(c: model.Catalog, now=None) -> ChangeResult:
     review_hits = c["beer_reviews"].join(under, (F.col("beer_id") == F.col("beer_key")) & (F.col("deleted_at") == F.col("stamp")))
     review_counts = review_hits.groupBy("seq").agg(F.countDistinct("id").alias("reviews_restored"))
     out = _attach_counts(ch.select("seq", "status"), [beer_counts, review_counts], ["beers_restored", "reviews_restored"])
-    return ChangeResult(out, {"breweries": breweries, "beers": beers, "beer_reviews": reviews})
+    return ChangeResult(out, {
+        "breweries": breweries, "beers": beers, "beer_reviews": reviews, "_touched_breweries": ok.select("target_id"),
+        "_touched_beers": under.select("beer_key"),
+        "_touched_beer_reviews": named_rows(c["beer_reviews"], under.select("beer_key"), "beer_id").select("id"),
+    })
 
 
 # ------------------------------------------------------------------ purge

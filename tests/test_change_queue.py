@@ -42,3 +42,33 @@ def test_queue_applies_each_change_once_across_restarts(spark, scratch):
     audit = read_published(spark, os.path.join(target, "tables"), "activity_log")
     assert {r.action for r in audit.filter(f"user_id = '{ALICE}' or user_id = '{ADMIN}'").collect()} >= {
         "beer_created", "beer_soft_deleted"}
+
+
+def test_batch_deltas_equal_full_rewrites(spark):
+    from taplist.plans import audit
+    from tests.builders import BOB, REVIEW, REVIEW2, upload
+    from tests.oracle import normalise
+
+    form = dict(name="Fresh", brewery_id=BREWERY, description="d", style="Lager", ibu="30", abv="4.5", color="gold",
+                deleteCoverImage="false")
+    review_form = dict(beer_id=None, review="an edited review text", rating="4", deleted=f'["{uid(40)}"]')
+    c = catalog(spark, [
+        change(1, "insert", "beers", beer=form),
+        change(2, "update", "beers", target_id=BEER, beer=dict(form, name="Renamed")),
+        change(3, "update", "beer_reviews", target_id=REVIEW, review=review_form, uploads=[upload()]),
+        change(4, "soft_delete", "review_photos", actor=ADMIN, target_id=uid(40)),
+        change(5, "restore", "beer_reviews", actor=BOB, target_id=REVIEW2),
+        change(6, "soft_delete", "breweries", actor=ADMIN, target_id=BREWERY),
+        change(7, "delete", "beers_favorites", actor=CAROL, target_id=uid(50)),
+        change(8, "insert", "users", actor=None, signup=dict(email="new@x.io", display_name="newbie")),
+    ])
+    result = audit.apply_all(c, NOW)
+    current = c
+    present = {(r.op, r.entity) for r in c["change_requests"].select("op", "entity").distinct().collect()}
+    for op, entity, fn in audit.ORDER:
+        if not any((op, e) in present for e in (("beers_favorites", "breweries_favorites") if entity == "favorites" else (entity,))):
+            continue
+        step = fn(current, NOW)
+        current = current.replace(**{k: v for k, v in step.tables.items() if not k.startswith("_")})
+    for name in ("users", "breweries", "beers", "beer_reviews", "review_photos", "beers_favorites"):
+        assert normalise(result.tables[name].collect()) == normalise(current[name].select(*result.tables[name].columns).collect()), name
