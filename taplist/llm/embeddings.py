@@ -14,10 +14,10 @@ from taplist.llm.common import connected_components, read, stored
 COSINE = 0.9
 SAMPLE_ROWS = 20_000  # vectors that the cells are fitted on
 MOST_CELLS = 4096
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 2048
 # A vector is also compared in neighbouring cells whose border is this near.  Linked vectors
 # lie at most 0.45 apart at a cosine of 0.9, and across a border only by a part of that.
-MARGIN = 0.2
+MARGIN = 0.1
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -82,13 +82,17 @@ def _compare(cosine: float):
         group = group.sort_by("rep")
         rep, copies, home, block = (group.column(c).to_numpy() for c in ("rep", "copies", "home", "block"))
         rows = _matrix(group.column("embedding"))
-        linked = rows @ rows.T >= cosine
-        linked &= home[:, None] | home[None, :]  # two guests meet in a cell of their own
-        np.fill_diagonal(linked, False)
+        linked = rows[home] @ rows.T >= cosine  # two guests of a cell meet elsewhere
+        own = np.flatnonzero(home)
+        linked[np.arange(len(own)), own] = False
         if group.column("i")[0].as_py() != group.column("j")[0].as_py():
-            linked &= block[:, None] != block[None, :]  # pairs inside a block are compared on their own
-        some = linked.any(axis=1)
-        return pa.table({"rep": rep[some], "links": (linked[some] @ copies).astype(np.int64), "root": rep[_roots(linked)[some]]})
+            linked &= block[own][:, None] != block  # pairs inside a block are compared on their own
+        some = linked.any(axis=0)
+        some[own] |= linked.any(axis=1)
+        near = np.zeros((some.sum(), some.sum()), bool)
+        near[home[some]] = linked[some[own]][:, some]
+        near |= near.T
+        return pa.table({"rep": rep[some], "links": (near @ copies[some]).astype(np.int64), "root": rep[some][_roots(near)]})
 
     return compare
 
