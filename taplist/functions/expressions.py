@@ -14,7 +14,7 @@ MICROS_PER_DAY = 86_400_000_000
 # Characters treated as white space when trimming user input: ASCII blanks,
 # CR/LF/tab/VT/FF, and the Unicode space separators including the
 # ideographic space U+3000 and the byte-order mark.
-_WS = r"[\s\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\ufeff]"
+_WS = r"[\s\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\ufeff]"
 _TRIM_PATTERN = rf"^{_WS}+|{_WS}+$"
 
 UUID_V4_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-4[0-9a-fA-F]{3}-[89abAB][0-9a-fA-F]{3}-[0-9a-fA-F]{12}$"
@@ -43,8 +43,8 @@ def abv_decode(c="abv") -> Column:
 
 
 def abv_encode(text: Column) -> Column:
-    """A trimmed decimal text to the stored form, ten times the value, decimal(10,2)."""
-    return (utrim(text).cast("decimal(12,4)") * F.lit(10)).cast("decimal(10,2)")
+    """A trimmed decimal text to the stored form, ten times the value, decimal(10,2); null if it does not fit."""
+    return (utrim(text).try_cast("decimal(12,4)") * F.lit(10)).try_cast("decimal(10,2)")
 
 
 def utrim(c) -> Column:

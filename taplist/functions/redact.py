@@ -1,13 +1,13 @@
 """Masking of secret values in logged JSON bodies.
 
 Bodies are schemaless JSON text, so the walk over objects and arrays runs as
-an Arrow-batched pandas UDF: a small recursive helper applied to each batch.
-Text that does not contain any of the key names is returned without parsing.
+an Arrow-batched pandas UDF: a small helper applied to each body.
 """
 
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -20,53 +20,55 @@ SECRET_KEYS = frozenset(
 )
 REDACTED = "[REDACTED]"
 
-# Substrings that any secret key contains once lower-cased; a body without
-# them cannot need masking and is passed through untouched.
-_HINTS = ("password", "token", "authorization", "cookie")
-
-
-def _reject_constant(name):
-    raise ValueError(f"not JSON: {name}")
-
-
-def _mask(value):
-    changed = False
-    if isinstance(value, dict):
-        out = {}
-        for k, v in value.items():
-            if isinstance(k, str) and k.lower() in SECRET_KEYS:
-                out[k] = REDACTED
-                changed = changed or v != REDACTED
-            else:
-                nv, c = _mask(v)
-                out[k] = nv
-                changed = changed or c
-        return out, changed
-    if isinstance(value, list):
-        items = []
-        for v in value:
-            nv, c = _mask(v)
-            items.append(nv)
-            changed = changed or c
-        return items, changed
-    return value, False
+# One JSON token after white space: a string, a number, a literal or punctuation.
+_TOKEN = re.compile(
+    r'[ \t\n\r]*+(?:("(?:[^"\\\x00-\x1f]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+")'
+    r"|(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)|(true|false|null)|([{}\[\],:]))"
+)
 
 
 def redact_text(text):
-    """Mask secret members of JSON text; other text and null pass through unchanged."""
+    """Mask secret members of JSON text; other text and null pass through unchanged.
+
+    The text is walked token by token with a stack of open brackets, so depth
+    has no limit.  Only masked values change: numbers, escapes, repeated keys and
+    spacing stay as they were written.
+    """
     if text is None:
         return None
-    lowered = text.lower()
-    if not any(h in lowered for h in _HINTS):
-        return text
-    try:
-        parsed = json.loads(text, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
-        return text
-    masked, changed = _mask(parsed)
-    if not changed:
+    out, copied, pos, opened = [], 0, 0, []
+    want, secret, masked = "value", False, None  # masked: start and depth of the value being replaced
+    while token := _TOKEN.match(text, pos):
+        start, pos = token.start(token.lastindex), token.end()
+        mark = text[start]
+        if mark == '"' and want in ("key", "key or }"):
+            secret, want = json.loads(token[1]).lower() in SECRET_KEYS, ":"
+            continue
+        if mark == ":" and want == ":":
+            want = "value"
+            continue
+        if mark == "," and want == "next":
+            want = "key" if opened[-1] == "{" else "value"
+            continue
+        if want in ("value", "value or ]") and mark not in "}],:":
+            if secret and masked is None:
+                masked = start, len(opened)
+            secret = False
+            if mark in "{[":
+                opened.append(mark)
+                want = "key or }" if mark == "{" else "value or ]"
+                continue
+        elif mark in "}]" and opened and opened[-1] == ("{" if mark == "}" else "[") and (want == "next" or want.endswith(mark)):
+            opened.pop()
+        else:
+            return text
+        if masked and masked[1] == len(opened):
+            out += text[copied : masked[0]], json.dumps(REDACTED)
+            copied, masked = pos, None
+        want = "next" if opened else "end"
+    if want != "end" or text[pos:].strip(" \t\n\r"):
         return text
-    return json.dumps(masked, ensure_ascii=False, separators=(",", ":"))
+    return "".join(out) + text[copied:]
 
 
 @pandas_udf(StringType())

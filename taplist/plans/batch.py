@@ -12,12 +12,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taplist import model
 from taplist.plans.quality import distinct_changes, error_names
-from taplist.session import checkpoint_dir
+from taplist.session import checkpoint_dir, scratch_dir
+from taplist.sources.catalog import publish
 
 APPLIED = "applied"
 
@@ -174,3 +175,12 @@ def with_uploads(changes: DataFrame) -> DataFrame:
     fa = first_accepted(changes)
     joined = changes.join(fa, F.col("seq") == F.col("_aseq"), "left").drop("_aseq")
     return joined.withColumn("accepted_count", F.coalesce(F.col("accepted_count"), F.lit(0)))
+
+
+def publish_result(spark: SparkSession, result: ChangeResult, target: str | None = None) -> DataFrame:
+    """Write the tables that a batch changed as one new version under ``target``; returns the batch's outcomes.
+
+    Without a target they go to a new folder under the shared checkpoint folder.
+    """
+    publish(spark, {name: df for name, df in result.tables.items() if not name.startswith("_")}, target or scratch_dir(spark, "changes"))
+    return result.outcomes

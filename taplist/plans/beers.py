@@ -156,3 +156,19 @@ SELECT DISTINCT 'beers' AS kind, id FROM beers WHERE deleted_at IS NULL
 UNION ALL
 SELECT DISTINCT 'breweries' AS kind, id FROM breweries WHERE deleted_at IS NULL
 """
+
+
+def beer_rating_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Per live beer, how many live reviews gave each number of stars."""
+    c = model.load(spark, folder, ["beers", "beer_reviews"])
+    reviews = c["beer_reviews"].where("deleted_at is null and beer_id is not null").select("id", "beer_id", "rating").distinct()
+    stars = [F.count_if(F.col("rating") == n).alias(f"stars_{n}") for n in range(1, 6)]
+    counts = reviews.groupBy(F.col("beer_id").alias("id")).agg(*stars)
+    return c["beers"].where("deleted_at is null").select("id").join(counts, "id", "left").fillna(0)
+
+
+BEER_RATING_HISTOGRAM_SQL = """
+SELECT b.id, """ + ", ".join(f"count(r.id) FILTER (r.rating = {n}) AS stars_{n}" for n in range(1, 6)) + """
+FROM beers b LEFT JOIN (SELECT DISTINCT id, beer_id, rating FROM beer_reviews WHERE deleted_at IS NULL) r ON r.beer_id = b.id
+WHERE b.deleted_at IS NULL GROUP BY b.id
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from taplist import model
 from taplist.plans.batch import (
+    publish_result,
     APPLIED, ChangeResult, applied, changes_of, first_status, named_rows, run_time, settle, with_actor, with_target,
 )
 
@@ -352,7 +353,7 @@ def delete_users_result(c: model.Catalog, now=None) -> ChangeResult:
     ch = ch.withColumn("status", first_status(
         (~F.col("valid"), "invalid"), (~F.col("t_found"), "not_found"), (~_owner_or_admin(), "forbidden"),
         (F.col("_ref").isNotNull(), "conflict")))
-    ch = settle(ch, "target_id", winner="highest")
+    ch = settle(ch, "target_id", winner="lowest")
     ok = applied(ch).select("seq", F.col("target_id").alias("id"))
     gone_beer_favs = _under(c["beers_favorites"], ok, "user_id")
     gone_brewery_favs = _under(c["breweries_favorites"], ok, "user_id")
@@ -368,39 +369,39 @@ def delete_users_result(c: model.Catalog, now=None) -> ChangeResult:
 # ------------------------------------------------------------------ registered jobs
 
 
-def soft_delete_beers(spark: SparkSession, folder: str, now=None) -> DataFrame:
+def soft_delete_beers(spark: SparkSession, folder: str, now=None, target=None) -> DataFrame:
     """Outcome of each queued beer soft delete (no cascade)."""
-    return soft_delete_beers_result(model.load(spark, folder), now).outcomes
+    return publish_result(spark, soft_delete_beers_result(model.load(spark, folder), now), target)
 
 
-def soft_delete_photos(spark: SparkSession, folder: str, now=None) -> DataFrame:
+def soft_delete_photos(spark: SparkSession, folder: str, now=None, target=None) -> DataFrame:
     """Outcome of each queued photo soft delete, with the photo's stamp afterwards."""
-    return soft_delete_photos_result(model.load(spark, folder), now).outcomes
+    return publish_result(spark, soft_delete_photos_result(model.load(spark, folder), now), target)
 
 
-def soft_delete_reviews(spark: SparkSession, folder: str, now=None) -> DataFrame:
+def soft_delete_reviews(spark: SparkSession, folder: str, now=None, target=None) -> DataFrame:
     """Outcome of each queued review soft delete, with the number of photos stamped."""
-    return soft_delete_reviews_result(model.load(spark, folder), now).outcomes
+    return publish_result(spark, soft_delete_reviews_result(model.load(spark, folder), now), target)
 
 
-def soft_delete_breweries(spark: SparkSession, folder: str, now=None) -> DataFrame:
+def soft_delete_breweries(spark: SparkSession, folder: str, now=None, target=None) -> DataFrame:
     """Outcome of each queued brewery soft delete, with beers and reviews stamped."""
-    return soft_delete_breweries_result(model.load(spark, folder), now).outcomes
+    return publish_result(spark, soft_delete_breweries_result(model.load(spark, folder), now), target)
 
 
-def restore_beers(spark: SparkSession, folder: str, now=None) -> DataFrame:
+def restore_beers(spark: SparkSession, folder: str, now=None, target=None) -> DataFrame:
     """Outcome of each queued beer restore."""
-    return restore_beers_result(model.load(spark, folder), now).outcomes
+    return publish_result(spark, restore_beers_result(model.load(spark, folder), now), target)
 
 
-def restore_reviews(spark: SparkSession, folder: str, now=None) -> DataFrame:
+def restore_reviews(spark: SparkSession, folder: str, now=None, target=None) -> DataFrame:
     """Outcome of each queued review restore, with photos restored."""
-    return restore_reviews_result(model.load(spark, folder), now).outcomes
+    return publish_result(spark, restore_reviews_result(model.load(spark, folder), now), target)
 
 
-def restore_breweries(spark: SparkSession, folder: str, now=None) -> DataFrame:
+def restore_breweries(spark: SparkSession, folder: str, now=None, target=None) -> DataFrame:
     """Outcome of each queued brewery restore, with beers and reviews revived."""
-    return restore_breweries_result(model.load(spark, folder), now).outcomes
+    return publish_result(spark, restore_breweries_result(model.load(spark, folder), now), target)
 
 
 def purge_photos(spark: SparkSession, folder: str, now=None) -> DataFrame:

@@ -80,12 +80,12 @@ def _trimmed_min(c: Column, n: int) -> Column:
 
 def _non_negative_number(c: Column) -> Column:
     t = utrim(c)
-    return F.coalesce(t.rlike(_DECIMAL) & (t.cast("decimal(38,10)") >= 0), F.lit(False))
+    return F.coalesce(t.rlike(_DECIMAL) & (t.try_cast("decimal(38,10)") >= 0), F.lit(False))
 
 
 def _whole_rating(c: Column) -> Column:
     t = utrim(c)
-    v = t.cast("decimal(38,10)")
+    v = t.try_cast("decimal(38,10)")
     return F.coalesce(t.rlike(_DECIMAL) & (v == F.floor(v)) & (v >= 1) & (v <= 5), F.lit(False))
 
 

@@ -11,11 +11,14 @@ from taplist import model
 
 
 def table_stream(spark: SparkSession, source: str, table: str, max_files: int | None = None) -> DataFrame:
-    """A file stream of one table's Parquet files in ``source`` (``{table}.parquet`` or ``{table}-*.parquet``)."""
-    reader = spark.readStream.schema(model.schema_of(table)).option("pathGlobFilter", f"{table}*.parquet")
+    """A file stream of one table's Parquet files in ``source`` (``{table}.parquet`` or ``{table}-*.parquet``).
+
+    Each of these may be a single file or a folder of part files.
+    """
+    reader = spark.readStream.schema(model.schema_of(table))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source)
+    return reader.parquet(os.path.join(source, f"{table}*.parquet"))
 
 
 def run_to_end(writer, checkpoint: str) -> None:

@@ -49,7 +49,7 @@ def request_log_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def start_quota_counts(
-    spark: SparkSession, source: str, target: str, checkpoint: str, lateness: str = "2 hours",
+    spark: SparkSession, source: str, target: str, checkpoint: str, lateness: str = "3 hours",
     window_seconds: int = QUOTA_WINDOW_SECONDS, max_files: int | None = None,
 ) -> None:
     """Per-client request counts in aligned windows, kept current as the log streams in.

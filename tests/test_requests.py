@@ -156,3 +156,15 @@ def test_offenders_match_sql(spark, request, folder):
     assert_matches(rq.quota_offenders_approx(spark, path, limit=200), path, rq.QUOTA_OFFENDERS_SQL)
     low = rq.QUOTA_OFFENDERS_SQL.replace("> 200", "> 2")
     assert_matches(rq.quota_offenders_approx(spark, path, limit=2), path, low)
+
+
+def test_redaction_leaves_no_secret_however_it_is_written():
+    # Bodies made up for the test: an escaped key, a repeated key, deep nesting, a lone surrogate and a huge number.
+    for body in (r'{"\u0070assword":"hidden"}', '{"password":"hidden","password":"[REDACTED]"}', "[" * 3000 + '{"token":"hidden"}' + "]" * 3000,
+                 r'{"a":"\ud800","cookie":"hidden","n":1e400}', '{"Token":{"x":[{"password":"hidden"}]},"b":[]}'):
+        out = redact_text(body)
+        assert "hidden" not in out and "[REDACTED]" in out
+        assert redact_text(out) == out
+    assert redact_text(r'{"cookie":1,"n":1e400,"s":"\ud800"}') == r'{"cookie":"[REDACTED]","n":1e400,"s":"\ud800"}'
+    for text in ('{"password":"x"', '{"password":"x"}}', '{"password" "x"}', '{"password":NaN}', '[{"token":1},]'):
+        assert redact_text(text) == text

@@ -97,3 +97,9 @@ def test_stream_jobs_match_sql(spark, odd):
     assert_matches(jobs.activity_log_ingest(spark, odd), odd, jobs.ACTIVITY_INGEST_SQL)
     assert_matches(jobs.request_quota_stream(spark, odd).select("ip", "window_start", "requests", "over_limit"), odd,
                    rq.QUOTA_WINDOW_COUNTS_SQL)
+
+
+def test_streams_read_tables_kept_as_folders_of_part_files(spark, sf001, scratch):
+    folder = f"{scratch}/parts"
+    spark.read.parquet(f"{sf001}/api_requests.parquet").repartition(3).write.parquet(f"{folder}/api_requests.parquet")
+    assert jobs.request_log_stream(spark, folder).count() == jobs.request_log_stream(spark, sf001).count() > 0
