@@ -83,9 +83,9 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     path = stored(chosen.select("tree", "branch", "message", F.lit(0).alias("up")), "paths")
     for k, above in reversed(list(enumerate(steps))):
         higher = path.join(above, "message").select("tree", "branch", F.col("above").alias("message"), (F.col("up") + (1 << k)).alias("up"))
-        path = path.unionByName(higher)
+        path = stored(path.unionByName(higher), "paths")  # the next step reads it twice
     said = messages.select("message", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    turns = stored(path, "paths").join(said, "message").groupBy("tree", "branch").agg(F.sort_array(F.collect_list(F.struct(-F.col("up"), "role", "text"))).alias("turns"))
+    turns = path.join(said, "message").groupBy("tree", "branch").agg(F.sort_array(F.collect_list(F.struct(-F.col("up"), "role", "text"))).alias("turns"))
     lists = turns.select("tree", "branch", F.transform("turns", lambda t: t["role"]).alias("roles"), F.transform("turns", lambda t: t["text"]).alias("texts"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
