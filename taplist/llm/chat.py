@@ -61,7 +61,9 @@ def _ancestors(replies: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         open_before = open_now
         steps.append(state.where("above is not null").select("message", "above"))
         upper = state.select(F.col("message").alias("above"), F.col("above").alias("higher"), F.col("total").alias("more"))
-        state = stored(state.join(upper, "above", "left").select("message", F.col("higher").alias("above"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total")), "replies")
+        moved = state.where("above is not null").join(upper, "above", "left")
+        moved = moved.select("message", F.col("higher").alias("above"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"))
+        state = stored(state.where("above is null").unionByName(moved), "replies")
 
 
 def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
