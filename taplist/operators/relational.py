@@ -36,24 +36,7 @@ def once_per_key(df: DataFrame, key: str = "id") -> DataFrame:
     return df.dropDuplicates([key])
 
 
-# A key with more rows than this is treated as hot by ``hot_keys``.  The
-# number of hot keys is then at most (rows / HOT_KEY_ROWS), which bounds what
-# ``lookup`` broadcasts for them.
-HOT_KEY_ROWS = 2_000_000
-
-
-def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Key values with more than ``min_rows`` rows, found by a partially aggregated count.
-
-    Each map task counts its own rows per key first, so the count itself is
-    not skewed.  At most rows / min_rows keys qualify.
-    """
-    counts = df.select(F.col(key).alias("_hot")).filter(F.col("_hot").isNotNull()).groupBy("_hot").count()
-    return counts.filter(F.col("count") > min_rows).select("_hot")
-
-
-def lookup(df: DataFrame, dim: DataFrame, left_key, columns: dict[str, str], dim_key: str = "id",
-           hot: DataFrame | None = None) -> DataFrame:
+def lookup(df: DataFrame, dim: DataFrame, left_key, columns: dict[str, str], dim_key: str = "id") -> DataFrame:
     """Many-to-one left join that adds ``columns`` ({output name: dimension column}).
 
     The dimension must be unique on ``dim_key``.  Rows with no match, or a null
@@ -61,27 +44,11 @@ def lookup(df: DataFrame, dim: DataFrame, left_key, columns: dict[str, str], dim
     grows with the data, so the strategy is left to the planner's size
     estimate and to adaptive execution, which broadcasts only a measured small
     side and splits skewed partitions otherwise.
-
-    ``hot`` (a one-column frame of key values, such as ``hot_keys`` returns)
-    splits the join: rows with a hot key are joined to just the hot dimension
-    rows, broadcast because their number is bounded by construction; all
-    other rows take the ordinary join.  A key holding a third of all rows then
-    never lands in one task.
     """
-    tag = next(_counter)
-    k = f"_lk{tag}"
+    k = f"_lk{next(_counter)}"
     d = dim.select(F.col(dim_key).alias(k), *[F.col(src).alias(dst) for dst, src in columns.items()])
     left = F.col(left_key) if isinstance(left_key, str) else left_key
-    if hot is None:
-        return df.join(d, left == F.col(k), "left").drop(k)
-    h = F.broadcast(hot.select(F.col(hot.columns[0]).alias(f"_hk{tag}")))
-    hk = F.col(f"_hk{tag}")
-    hot_rows = df.join(h, left == hk, "left_semi")
-    cold_rows = df.join(h, left == hk, "left_anti")
-    hot_dim = F.broadcast(d.join(h, F.col(k) == hk, "left_semi"))
-    joined_hot = hot_rows.join(hot_dim, left == F.col(k), "left").drop(k)
-    joined_cold = cold_rows.join(d, left == F.col(k), "left").drop(k)
-    return joined_hot.unionByName(joined_cold)
+    return df.join(d, left == F.col(k), "left").drop(k)
 
 
 def tagged_union(frames: dict[str, DataFrame], tag_col: str) -> DataFrame:

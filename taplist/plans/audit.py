@@ -11,7 +11,7 @@ from taplist import model
 from taplist.functions.expressions import stable_uuid
 from taplist.plans import changes as C
 from taplist.plans import lifecycle as L
-from taplist.plans.batch import CHECKED, ChangeResult, run_time, with_checked_changes
+from taplist.plans.batch import CHECKED, ChangeResult, publish_result, run_time, with_checked_changes
 from taplist.session import checkpoint_dir
 
 # The audit action logged for each (operation, table) that succeeds: the 19
@@ -121,14 +121,15 @@ def audit_rows(outcomes: DataFrame, changes: DataFrame, now) -> DataFrame:
 def apply_all(c: model.Catalog, now=None) -> ChangeResult:
     """Apply every kind of queued change in ``ORDER``; each kind sees the tables the previous ones left.
 
-    Returns all outcomes (seq, op, entity, status) and the new tables,
-    including the audit trail with the new rows appended.
+    Returns all outcomes (seq, op, entity, status) and the tables that
+    changed, with the audit trail and its new rows.
     """
     now = run_time(now)
     current = with_checked_changes(c)
     changes = current[CHECKED]
     outcomes = []
     audit = []
+    changed = set()
     checkpoint_dir(c["change_requests"].sparkSession)
     kinds = {(r.op, r.entity) for r in changes.select("op", "entity").distinct().collect()}
     for op, entity, fn in ORDER:
@@ -172,16 +173,15 @@ def apply_all(c: model.Catalog, now=None) -> ChangeResult:
                 kept = kept.unionByName(added.checkpoint(eager=True))
             tables[name] = kept
         current = current.replace(**tables)
+        changed |= tables.keys()
     spark = changes.sparkSession
     if not outcomes:
         outcomes.append(spark.createDataFrame([], "seq bigint, status string"))
         audit.append(spark.createDataFrame([], model.schema_of("activity_log")))
     all_outcomes = reduce(DataFrame.unionByName, outcomes).join(changes.select("seq", "op", "entity"), "seq")
     new_audit = reduce(DataFrame.unionByName, audit)
-    tables = dict(current.tables)
+    tables = {name: current[name] for name in changed}
     tables["activity_log"] = c["activity_log"].unionByName(new_audit)
-    tables.pop("change_requests", None)
-    tables.pop(CHECKED, None)
     return ChangeResult(all_outcomes.select("seq", "op", "entity", "status"), tables)
 
 
@@ -201,6 +201,9 @@ def audit_events_frame(c: model.Catalog, now=None) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def audit_events(spark: SparkSession, folder: str, now=None) -> DataFrame:
-    """Audit-trail rows for the successful changes of the queue."""
-    return audit_events_frame(model.load(spark, folder), now)
+def audit_events(spark: SparkSession, folder: str, now=None, target=None) -> DataFrame:
+    """Audit-trail rows for the successful changes of the queue, after publishing the trail with them appended."""
+    c = model.load(spark, folder)
+    checkpoint_dir(spark)
+    rows = audit_events_frame(c, now).checkpoint()
+    return publish_result(spark, ChangeResult(rows, {"activity_log": c["activity_log"].unionByName(rows)}), target)

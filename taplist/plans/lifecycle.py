@@ -48,7 +48,7 @@ def _stamp(table: DataFrame, keys: DataFrame, key_col: str, now, only_live: bool
 def _count_per(changes: DataFrame, rows: DataFrame, change_key: str, row_key: str, name: str) -> DataFrame:
     """Per applied change, the number of distinct row ids under its key."""
     counted = changes.select("seq", F.col(change_key).alias("_ck")).join(
-        rows.select(F.col(row_key).alias("_rk"), F.col("id").alias("_rid")).distinct(), F.col("_ck") == F.col("_rk")
+        rows.select(F.col(row_key).alias("_rk"), F.col("id").alias("_rid")), F.col("_ck") == F.col("_rk")
     ).groupBy("seq").agg(F.countDistinct("_rid").alias(name))
     return counted
 
@@ -404,24 +404,24 @@ def restore_breweries(spark: SparkSession, folder: str, now=None, target=None) -
     return publish_result(spark, restore_breweries_result(model.load(spark, folder), now), target)
 
 
-def purge_photos(spark: SparkSession, folder: str, now=None) -> DataFrame:
+def purge_photos(spark: SparkSession, folder: str, now=None, target=None) -> DataFrame:
     """Outcome of each queued photo hard delete, with the freed file path."""
-    return purge_photos_result(model.load(spark, folder)).outcomes
+    return publish_result(spark, purge_photos_result(model.load(spark, folder), now), target)
 
 
-def purge_reviews(spark: SparkSession, folder: str, now=None) -> DataFrame:
+def purge_reviews(spark: SparkSession, folder: str, now=None, target=None) -> DataFrame:
     """Outcome of each queued review hard delete, with photos removed."""
-    return purge_reviews_result(model.load(spark, folder)).outcomes
+    return publish_result(spark, purge_reviews_result(model.load(spark, folder), now), target)
 
 
-def purge_beers(spark: SparkSession, folder: str, now=None) -> DataFrame:
+def purge_beers(spark: SparkSession, folder: str, now=None, target=None) -> DataFrame:
     """Outcome of each queued beer hard delete, with reviews, photos and favourites removed."""
-    return purge_beers_result(model.load(spark, folder)).outcomes
+    return publish_result(spark, purge_beers_result(model.load(spark, folder), now), target)
 
 
-def purge_breweries(spark: SparkSession, folder: str, now=None) -> DataFrame:
+def purge_breweries(spark: SparkSession, folder: str, now=None, target=None) -> DataFrame:
     """Outcome of each queued brewery hard delete, with the whole subtree removed."""
-    return purge_breweries_result(model.load(spark, folder)).outcomes
+    return publish_result(spark, purge_breweries_result(model.load(spark, folder), now), target)
 
 
 def purge_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -429,6 +429,6 @@ def purge_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return purge_file_manifest_frame(model.load(spark, folder))
 
 
-def delete_users(spark: SparkSession, folder: str, now=None) -> DataFrame:
+def delete_users(spark: SparkSession, folder: str, now=None, target=None) -> DataFrame:
     """Outcome of each queued user deletion, with favourites removed."""
-    return delete_users_result(model.load(spark, folder)).outcomes
+    return publish_result(spark, delete_users_result(model.load(spark, folder), now), target)

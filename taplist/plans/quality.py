@@ -406,7 +406,10 @@ def constraint_violations(catalog: model.Catalog) -> DataFrame:
     parent_ids = reduce(DataFrame.unionByName, [
         catalog[p].select(F.lit(p).alias("_parent"), F.col("id").alias("_pid")) for p in sorted({p for _, _, p in FOREIGN_KEYS})
     ])
-    orphans = refs.join(parent_ids, (F.col("parent") == F.col("_parent")) & (F.col("ref") == F.col("_pid")), "left_anti")
+    # Each referenced id is looked for once, however many rows refer to it.
+    named = refs.select("parent", "ref").distinct()
+    lost = named.join(parent_ids, (F.col("parent") == F.col("_parent")) & (F.col("ref") == F.col("_pid")), "left_anti")
+    orphans = refs.join(lost.toDF("_in", "_lost"), (F.col("parent") == F.col("_in")) & (F.col("ref") == F.col("_lost")), "left_semi")
     parts.append(orphans.select("table_name", "rule", "row_id"))
     return reduce(DataFrame.unionByName, parts).distinct()
 

@@ -252,3 +252,43 @@ WITH r AS (SELECT DISTINCT ON (request_id) request_id, ip, started_at FROM api_r
 SELECT ip, make_timestamptz((epoch_us(started_at) // 60000000) * 60000000) AS window_start, count(*) AS est_requests
 FROM r GROUP BY 1, 2 HAVING count(*) > 200
 """
+
+
+_UUID = "[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+
+
+def traffic_report(requests: DataFrame) -> DataFrame:
+    """Requests, clients, errors and response times per UTC day, method and route.
+
+    A route is the path of a url with its ids replaced by ``:id``.  Percentiles
+    are exact values of the group, never interpolated.
+    """
+    micros = F.unix_micros("finished_at") - F.unix_micros("started_at")
+    status = lambda low, high: F.count(F.when(F.col("status").between(low, high), 1))
+    rows = requests.select(
+        F.date_from_unix_date(F.floor(F.unix_micros("started_at") / F.lit(86_400_000_000)).cast("int")).alias("day"), "method",
+        F.regexp_replace(F.substring_index("url", "?", 1), f"(?<![^/]){_UUID}(?![^/])", ":id").alias("route"),
+        "ip", "status", "finished_at", F.floor(micros / F.lit(1000)).cast("long").alias("ms"))
+    return rows.groupBy("day", "method", "route").agg(
+        F.count("*").alias("requests"), F.countDistinct("ip").alias("clients"), status(400, 499).alias("client_errors"),
+        status(429, 429).alias("throttled"), status(500, 599).alias("server_errors"),
+        F.count(F.when(F.col("finished_at").isNull(), 1)).alias("aborted"),
+        *(F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY ms)").cast("long").alias(name) for q, name in ((0.5, "median_ms"), (0.95, "p95_ms"))))
+
+
+def api_traffic_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily health report of the service, per method and route; each request counts once."""
+    log = model.read_table(spark, folder, "api_requests").select("request_id", "started_at", "finished_at", "method", "url", "ip", "status")
+    return traffic_report(once_per_key(log, "request_id"))
+
+
+API_TRAFFIC_REPORT_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) *, floor((epoch_us(finished_at) - epoch_us(started_at)) / 1000)::BIGINT AS ms FROM api_requests)
+SELECT CAST(started_at AT TIME ZONE 'UTC' AS DATE) AS day, method,
+       array_to_string(list_transform(string_split(string_split(url, '?')[1], '/'),
+                       lambda x: CASE WHEN regexp_full_match(x, '{_UUID}') THEN ':id' ELSE x END), '/') AS route,
+       count(*), count(DISTINCT ip), count(*) FILTER (status BETWEEN 400 AND 499), count(*) FILTER (status = 429),
+       count(*) FILTER (status BETWEEN 500 AND 599), count(*) FILTER (finished_at IS NULL),
+       quantile_disc(ms, 0.5), quantile_disc(ms, 0.95)
+FROM r GROUP BY ALL
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from taplist import model
 from taplist.operators.aggregates import nest_photos, with_photos
 from taplist.operators.paging import page_bounds, rank_rows, top_k_per_key
-from taplist.operators.relational import LIVE, hot_keys, lookup, once_per_key, visible
+from taplist.operators.relational import LIVE, lookup, once_per_key, visible
 
 REVIEW_COLUMNS = ["id", "author_id", "beer_id", "review", "rating", "date_created", "date_updated"]
 
@@ -24,27 +24,20 @@ def beer_names(beers: DataFrame, breweries: DataFrame) -> DataFrame:
     return lookup(b, breweries, "beer_brewery_id", {"brewery_name": "name"})
 
 
-def named_reviews(reviews: DataFrame, beers: DataFrame, breweries: DataFrame, users: DataFrame, keep_deleted_beers: bool,
-                  raw_reviews: DataFrame | None = None) -> DataFrame:
+def named_reviews(reviews: DataFrame, beers: DataFrame, breweries: DataFrame, users: DataFrame, keep_deleted_beers: bool) -> DataFrame:
     """Reviews (each id once) with author, beer and brewery names.
 
     The beer dimension (beers joined to brewery names) is joined once; reviews
     whose beer exists and is soft-deleted are dropped unless
     ``keep_deleted_beers``.  Null or unmatched beer ids stay with null names.
-    With ``raw_reviews`` (the scanned table), authors and beers with very many
-    reviews are found by a cheap partial count of its key columns and joined
-    apart from the rest (see ``lookup``).
     """
-    hot_authors = hot_keys(raw_reviews, "author_id") if raw_reviews is not None else None
-    hot_beers = hot_keys(raw_reviews, "beer_id") if raw_reviews is not None else None
-    r = lookup(reviews, users, "author_id", {"author_name": "display_name"}, hot=hot_authors)
+    r = lookup(reviews, users, "author_id", {"author_name": "display_name"})
     r = lookup(
         r,
         beer_names(beers, breweries),
         "beer_id",
         {"beer_name": "beer_name", "beer_brewery_id": "beer_brewery_id", "brewery_name": "brewery_name",
          "beer_deleted_at": "beer_deleted_at"},
-        hot=hot_beers,
     )
     if not keep_deleted_beers:
         r = r.filter(F.col("beer_deleted_at").isNull())
@@ -57,8 +50,7 @@ def review_detail_frame(c: model.Catalog) -> DataFrame:
     # already hash-partitioned the reviews by id, so that join adds no shuffle
     # of the reviews.
     photos = nest_photos(visible(c["review_photos"], LIVE), order="position")
-    out = named_reviews(with_photos(reviews, photos), c["beers"], c["breweries"], c["users"], keep_deleted_beers=False,
-                        raw_reviews=c["beer_reviews"])
+    out = named_reviews(with_photos(reviews, photos), c["beers"], c["breweries"], c["users"], keep_deleted_beers=False)
     return out.select(*REVIEW_COLUMNS, "author_name", "beer_name", "brewery_name", "photos")
 
 
@@ -76,6 +68,18 @@ def review_list(spark: SparkSession, folder: str) -> DataFrame:
     return rank_rows(detail, [F.col("date_created").desc_nulls_first(), F.col("id").desc()])
 
 
+def _pages_per_beer(c: model.Catalog, beer_ids: DataFrame, limit: int, offset: int) -> DataFrame:
+    """One page of live reviews, newest first, for each of ``beer_ids``, with author names.
+
+    The pages are cut on ids and dates alone; texts and the other columns are fetched for the rows on them.
+    """
+    slim = visible(c["beer_reviews"], LIVE).select("id", "beer_id", "date_created").filter(F.col("beer_id").isNotNull())
+    slim = once_per_key(slim.join(beer_ids.toDF("_beer"), F.col("beer_id") == F.col("_beer"), "left_semi"))
+    page = top_k_per_key(slim, "beer_id", [F.col("date_created").desc_nulls_first(), F.col("id").desc()], limit, offset)
+    page = lookup(page, c["beer_reviews"], "id", {k: k for k in ("rating", "review", "author_id", "date_updated")})
+    return lookup(once_per_key(page), c["users"], "author_id", {"author_name": "display_name"})
+
+
 def beer_review_pages(spark: SparkSession, folder: str, limit=None, offset=None) -> DataFrame:
     """For every live beer, one page of its live reviews (newest first) with names and photos.
 
@@ -84,17 +88,7 @@ def beer_review_pages(spark: SparkSession, folder: str, limit=None, offset=None)
     """
     limit, offset = page_bounds(limit, offset)
     c = model.load(spark, folder, ["beers", "beer_reviews", "users", "review_photos"])
-    live_beers = visible(c["beers"], LIVE).select(F.col("id").alias("_beer"))
-    reviews = once_per_key(visible(c["beer_reviews"], LIVE)).filter(F.col("beer_id").isNotNull())
-    reviews = reviews.join(live_beers, F.col("beer_id") == F.col("_beer"), "left_semi")
-    page = top_k_per_key(
-        reviews.select("beer_id", "id", "rating", "review", "author_id", "date_created", "date_updated"),
-        "beer_id",
-        [F.col("date_created").desc_nulls_first(), F.col("id").desc()],
-        limit,
-        offset,
-    )
-    page = lookup(page, c["users"], "author_id", {"author_name": "display_name"})
+    page = _pages_per_beer(c, visible(c["beers"], LIVE).select("id"), limit, offset)
     photos = nest_photos(
         visible(c["review_photos"], LIVE).join(page.select(F.col("id").alias("_pr")), F.col("review_id") == F.col("_pr"), "left_semi"),
         order="newest",
@@ -119,13 +113,7 @@ def deleted_beer_detail(spark: SparkSession, folder: str, limit=None, offset=Non
     limit, offset = page_bounds(limit, offset)
     c = model.load(spark, folder, ["beers", "breweries", "users", "beer_reviews", "review_photos"])
     dead = beer_rows(visible(c["beers"], "true"), c["breweries"], c["users"]).select(*BEER_COLUMNS, "deleted_at")
-    reviews = once_per_key(visible(c["beer_reviews"], LIVE)).filter(F.col("beer_id").isNotNull())
-    reviews = reviews.join(dead.select(F.col("id").alias("_dead")), F.col("beer_id") == F.col("_dead"), "left_semi")
-    page = top_k_per_key(
-        reviews.select("beer_id", "id", "rating", "review", "author_id", "date_created", "date_updated"),
-        "beer_id", [F.col("date_created").desc_nulls_first(), F.col("id").desc()], limit, offset,
-    )
-    page = lookup(page, c["users"], "author_id", {"author_name": "display_name"})
+    page = _pages_per_beer(c, dead.select("id"), limit, offset)
     photos = nest_photos(
         visible(c["review_photos"], LIVE).join(page.select(F.col("id").alias("_pr")), F.col("review_id") == F.col("_pr"), "left_semi"),
         order="newest",
@@ -155,7 +143,9 @@ def own_review(spark: SparkSession, folder: str) -> DataFrame:
         .select("seq", "actor_id", F.col("review.beer_id").alias("probe_beer"))
         .dropDuplicates(["seq"])
     )
-    reviews = once_per_key(c["beer_reviews"].select("id", "author_id", "beer_id", "rating", "review", "date_created", "deleted_at"))
+    wanted = probes.select(F.col("actor_id").alias("_a"), F.col("probe_beer").alias("_b"))
+    reviews = c["beer_reviews"].select("id", "author_id", "beer_id", "rating", "review", "date_created", "deleted_at")
+    reviews = once_per_key(reviews.join(wanted, (F.col("author_id") == F.col("_a")) & (F.col("beer_id") == F.col("_b")), "left_semi"))
     hit = probes.join(
         reviews,
         (F.col("author_id") == F.col("actor_id")) & (F.col("beer_id") == F.col("probe_beer")),
@@ -169,8 +159,7 @@ def deleted_reviews(spark: SparkSession, folder: str) -> DataFrame:
     c = model.load(spark, folder, _REVIEW_TABLES)
     reviews = once_per_key(visible(c["beer_reviews"], "true").select(*REVIEW_COLUMNS, "deleted_at"))
     reviews = with_photos(reviews, nest_photos(c["review_photos"], order="position"))
-    out = named_reviews(reviews, c["beers"], c["breweries"], c["users"], keep_deleted_beers=True,
-                        raw_reviews=c["beer_reviews"])
+    out = named_reviews(reviews, c["beers"], c["breweries"], c["users"], keep_deleted_beers=True)
     out = out.select(
         "id", "author_id", "beer_id", "review", "rating", "date_created", "deleted_at", "author_name",
         "beer_name", "brewery_name", F.col("beer_deleted_at"), "photos",
@@ -182,7 +171,8 @@ def deleted_photos(spark: SparkSession, folder: str) -> DataFrame:
     """Soft-deleted photos, latest deletion first, with the review's rating, text and beer name."""
     c = model.load(spark, folder, ["review_photos", "beer_reviews", "users", "beers"])
     photos = visible(c["review_photos"], "true").select("id", "review_id", "user_id", "photo_url", "position", "deleted_at")
-    reviews = once_per_key(c["beer_reviews"].select("id", "rating", "review", "beer_id"))
+    reviews = c["beer_reviews"].select("id", "rating", "review", "beer_id")
+    reviews = once_per_key(reviews.join(photos.select(F.col("review_id").alias("_r")), F.col("id") == F.col("_r"), "left_semi"))
     reviews = lookup(reviews, c["beers"], "beer_id", {"beer_name": "name"})
     out = lookup(photos, reviews, "review_id", {"rating": "rating", "review": "review", "beer_name": "beer_name"})
     out = lookup(out, c["users"], "user_id", {"user_name": "display_name"})
@@ -194,8 +184,7 @@ def admin_reviews(spark: SparkSession, folder: str, mode: str = LIVE) -> DataFra
     """Admin listing of reviews in a visibility mode, never of deleted beers, newest update first."""
     c = model.load(spark, folder, ["beer_reviews", "beers", "breweries", "users"])
     reviews = once_per_key(visible(c["beer_reviews"], mode))
-    named = named_reviews(reviews, c["beers"], c["breweries"], c["users"], keep_deleted_beers=False,
-                          raw_reviews=c["beer_reviews"])
+    named = named_reviews(reviews, c["beers"], c["breweries"], c["users"], keep_deleted_beers=False)
     out = named.select(
         *REVIEW_COLUMNS, "deleted_at", "author_name", "beer_name",
         F.col("beer_brewery_id").alias("brewery_id"), "brewery_name",

@@ -9,6 +9,7 @@ from taplist import model
 from taplist.operators.aggregates import nest_photos, with_photos
 from taplist.operators.relational import LIVE, lookup, once_per_key, visible
 from taplist.plans.beers import beer_rows
+from taplist.session import scratch_dir
 
 # Reviews per document.  A beer with more live reviews is exported as several
 # documents (parts), so no document, and no task building one, has to hold an
@@ -49,11 +50,20 @@ def beer_documents(c: model.Catalog, per_document: int = REVIEWS_PER_DOCUMENT) -
     ).withColumn("reviews", F.coalesce(F.col("reviews"), F.array()))
 
 
+TIMES = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def write_documents(docs: DataFrame, target: str) -> None:
     """Write documents as JSON lines, keeping null fields."""
-    docs.write.mode("errorifexists").option("ignoreNullFields", "false").json(target)
+    docs.write.mode("errorifexists").option("ignoreNullFields", "false").option("timestampFormat", TIMES).json(target)
 
 
-def export_beer_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Live beers as nested documents (one or more parts per beer) with live reviews and photos."""
-    return beer_documents(model.load(spark, folder, ["beers", "breweries", "users", "beer_reviews", "review_photos"]))
+def export_beer_documents(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write live beers as JSON documents (one or more parts per beer) with live reviews and photos, and read them back.
+
+    Without a target they go to a new folder under the shared checkpoint folder.
+    """
+    docs = beer_documents(model.load(spark, folder, ["beers", "breweries", "users", "beer_reviews", "review_photos"]))
+    target = target or scratch_dir(spark, "beer-documents")
+    write_documents(docs, target)
+    return spark.read.schema(docs.schema).option("timestampFormat", TIMES).json(target)

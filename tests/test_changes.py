@@ -177,3 +177,32 @@ def test_delete_users(spark):
     got = {x.seq: (x.status, x.favorites_removed) for x in r.outcomes.collect()}
     assert got == {1: ("conflict", 0), 2: ("applied", 2), 3: ("forbidden", 0)}
     assert r.tables["beers_favorites"].count() == 0 and r.tables["users"].count() == 3
+
+
+def test_rejected_signup_blocks_nobody(spark):
+    # Sign-ups made up for the test: 2 falls for its name, so 3 may have its email, and 4 then clashes with 3.
+    forms = {1: ("a@x.io", "anna1"), 2: ("b@x.io", "anna1"), 3: ("b@x.io", "berta"), 4: ("c@x.io", "berta"), 5: ("c@x.io", "clara"), 6: ("a@x.io", "berta")}
+    c = catalog(spark, [change(n, "insert", "users", actor=None, signup=dict(email=e, display_name=d)) for n, (e, d) in forms.items()])
+    emails, names, want = set(), set(), {}
+    for n, (e, d) in forms.items():
+        want[n] = ("conflict", "email") if e in emails else ("conflict", "display_name") if d in names else ("applied", None)
+        if want[n][0] == "applied":
+            emails.add(e), names.add(d)
+    assert {r.seq: (r.status, r.reason) for r in C.insert_users_result(c).outcomes.collect()} == want
+
+
+def test_too_large_numbers_reject_only_their_change(spark):
+    c = catalog(spark, [change(1, "insert", "beers", beer=dict(BEER_FORM, ibu="3000000000")), change(2, "insert", "beers", beer=BEER_FORM),
+                        change(3, "insert", "beers", beer=dict(BEER_FORM, abv="123456789012"))])
+    assert statuses(C.insert_beers_result(c, NOW)) == {1: "invalid", 2: "applied", 3: "invalid"}
+
+
+def test_hard_deletes_publish_all_changed_tables(spark, scratch):
+    from taplist.sources.catalog import read_published
+    from tests.builders import write_folder
+
+    folder = write_folder(catalog(spark, [change(1, "purge", "breweries", actor=ADMIN, target_id=BREWERY)]), f"{scratch}/in")
+    (row,) = L.purge_breweries(spark, folder, NOW, target=f"{scratch}/out").collect()
+    assert row.status == "applied"
+    left = {t: read_published(spark, f"{scratch}/out", t).count() for t in ("breweries", "beers", "beer_reviews", "review_photos", "beers_favorites")}
+    assert left == {"breweries": 1, "beers": 1, "beer_reviews": 0, "review_photos": 0, "beers_favorites": 0}

@@ -22,18 +22,12 @@ def test_matches_sql(spark, request, folder, job, sql):
     assert_matches(job(spark, path), path, sql)
 
 
-def test_hot_key_split_lookup_equals_plain_join(spark, sf001):
-    from pyspark.sql import functions as F
-
+def test_lookup_keeps_every_row(spark, sf001):
     from taplist import model
-    from taplist.operators.relational import hot_keys, lookup
+    from taplist.operators.relational import lookup
 
     r = model.read_table(spark, sf001, "beer_reviews")
-    users = model.read_table(spark, sf001, "users")
-    hot = hot_keys(r, "author_id", min_rows=5)
-    assert hot.count() > 0
-    split = lookup(r, users, "author_id", {"author_name": "display_name"}, hot=hot)
-    plain = lookup(r, users, "author_id", {"author_name": "display_name"})
-    assert split.count() == plain.count() == r.count()
-    assert split.exceptAll(plain).count() == 0
-    assert split.filter(F.col("author_id").isNull()).count() == r.filter(F.col("author_id").isNull()).count()
+    named = lookup(r, model.read_table(spark, sf001, "users"), "author_id", {"author_name": "display_name"})
+    assert named.count() == r.count()
+    assert named.filter("author_id is null and author_name is not null").count() == 0
+    assert named.drop("author_name").exceptAll(r).count() == 0
