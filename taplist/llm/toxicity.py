@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
@@ -23,9 +24,14 @@ _TOKEN = re.compile(r"[^\W_]+|[^\w\s]+")
 
 
 def text_terms(text: str) -> set[str]:
-    """Distinct words, runs of symbols, and the first 5, 6 and 7 letters of longer words (for compound and inflected forms)."""
+    """Distinct words and runs of symbols, and how longer words begin (for compound and inflected forms).
+
+    Beginnings are 5, 6 and 7 letters long and end in ``*``, or also in ``**`` if
+    several distinct words share them: one may be chance, a family of words is not.
+    """
     words = set(_TOKEN.findall(text.lower()))
-    return words.union(w[:n] + "*" for w in words for n in (5, 6, 7) if len(w) > n)
+    starts = Counter(w[:n] + "*" for w in words for n in (5, 6, 7) if len(w) > n)
+    return words.union(starts, (s + "*" for s, n in starts.items() if n > 1))
 
 
 class ToxicityChain:

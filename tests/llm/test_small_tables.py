@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from taplist.llm import chat, decontamination, embeddings, mixing, secrets, simhash, token_shards
+from taplist.llm import chat, decontamination, embeddings, mixing, secrets, simhash, token_shards, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, component_id int, target int"
 
@@ -84,3 +84,18 @@ def test_vectors_link_by_cosine_only(spark):
 @pytest.mark.parametrize("n", [1, 2, 5, 64, 1000])
 def test_slots_are_a_permutation(n):
     assert sorted(token_shards.permuted(np.arange(n), n, key=3)) == list(range(n))
+
+
+def test_word_beginnings_are_marked_when_distinct_words_share_them():
+    assert toxicity.text_terms("Farming farmings farming !!") == {"farming", "farmings", "!!", "farmi*", "farmi**", "farmin*", "farmin**", "farming*"}
+
+
+def test_toxicity_chain_learns_from_labels_and_keeps_clean_rows(spark):
+    # Insults made up for the test.
+    texts = [words(40, i) + (" grobnik" if i % 3 == 0 else "") for i in range(90)] + [None, ""]
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, 1, int(i % 3 == 0)) for i in range(60)] + [(None, 1, 1), (61, None, 0)], "doc_id long, quality int, toxic int")
+    kept = toxicity.without_toxic(docs, labels)
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {i for i in range(92) if i >= 90 or i % 3}
+    assert toxicity.without_toxic(docs.limit(0), labels.limit(0)).count() == 0
