@@ -81,6 +81,26 @@ def test_vectors_link_by_cosine_only(spark):
     assert {i: (r.n_links, r.component_id) for i, r in got.items()} == {0: (2, 0), 1: (2, 0), 2: (0, 2), 3: (0, 3), 4: (0, 4), 5: (0, 5), 6: (2, 0), 7: (0, 7)}
 
 
+@pytest.mark.parametrize("cosine", [0.9, 0.7])
+def test_vector_links_match_brute_force_across_cells(spark, cosine):
+    rng = np.random.default_rng(4)
+    base = rng.normal(size=(300, 16))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    aside = rng.normal(size=base.shape)
+    aside -= (aside * base).sum(axis=1, keepdims=True) * base
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    near = cosine + 0.002
+    x = np.concatenate([base, near * base + np.sqrt(1 - near**2) * aside, base[:20]])
+    linked = (x @ x.T) / np.outer(*[np.linalg.norm(x, axis=1)] * 2) >= cosine
+    component = np.arange(len(x))
+    while (lower := np.where(linked, component, len(x)).min(axis=1)).tolist() != component.tolist():
+        component = lower
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    for block_rows in (16, 150, 8192):
+        got = sorted(embeddings.near_vectors(vectors, cosine, block_rows=block_rows).collect())
+        assert [(r.n_links, r.component_id, r.kept) for r in got] == [(n - 1, c, c == i) for i, (n, c) in enumerate(zip(linked.sum(axis=1), component))]
+
+
 @pytest.mark.parametrize("n", [1, 2, 5, 64, 1000])
 def test_slots_are_a_permutation(n):
     assert sorted(token_shards.permuted(np.arange(n), n, key=3)) == list(range(n))
