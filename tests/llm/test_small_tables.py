@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from taplist.llm import chat, decontamination, embeddings, mixing, secrets, simhash, token_shards, toxicity
+from taplist.llm import archives, chat, decontamination, embeddings, mixing, quality, secrets, simhash, token_shards, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, component_id int, target int"
 
@@ -119,3 +119,16 @@ def test_toxicity_chain_learns_from_labels_and_keeps_clean_rows(spark):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {i for i in range(92) if i >= 90 or i % 3}
     assert toxicity.without_toxic(docs.limit(0), labels.limit(0)).count() == 0
+
+
+def test_quality_learns_from_every_unlabelled_document(spark, scratch):
+    ids = [r.id for r in spark.range(100, 9100).selectExpr("id", "xxhash64(id) AS h").orderBy("h").collect()]
+    last = set(ids[-200:])  # they alone tell that pages of source "b" are poor
+    good, poor = words(12, 21), words(12, 22)
+    rows = [(i, good if i % 2 else poor, "en", "a", 80) for i in range(100)]
+    rows += [(i, poor if i in last else None, "en", "b" if i in last else "a", 80) for i in ids]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, i % 2, 0) for i in range(100)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    scored = {r.doc_id: r for r in quality.document_quality(spark, scratch).collect()}
+    assert len(scored) == len(rows) and scored[1].keep and not scored[0].keep
+    assert scored[ids[-1]].page < scored[0].page - 0.1  # the same text from source "a"
