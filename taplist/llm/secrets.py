@@ -16,6 +16,7 @@ from taplist.llm.common import read, stored
 # cloud access keys, long hexadecimal strings, and other random-looking values that only one owner has.
 KINDS = ("assign", "access", "hex", "owned")
 FEW_OWNERS = 1
+FEW_REPOSITORIES = 1
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -43,7 +44,8 @@ def _listed(found: list[tuple[int, int, int, str]]) -> str:
     return ",".join(f"{KINDS[k]}:{a}:{b}" for a, k, b, _ in found)
 
 
-def scan_secrets(docs: DataFrame, owner_col: str, repository_col: str, few_owners: int = FEW_OWNERS) -> DataFrame:
+def scan_secrets(docs: DataFrame, owner_col: str, repository_col: str, few_owners: int = FEW_OWNERS,
+                 few_repositories: int = FEW_REPOSITORIES) -> DataFrame:
     """Secrets of every row of ``docs`` (``doc_id``, ``text``).
 
     Columns: the number of spans by pattern (``n_assign, n_access, n_hex``), ``base_sha256``
@@ -51,8 +53,8 @@ def scan_secrets(docs: DataFrame, owner_col: str, repository_col: str, few_owner
     examples (``n_examples``).
 
     Values leave the text scan as hashes only.  Over the whole corpus each hash is counted by distinct
-    repository and owner.  A value that more than ``few_owners`` owners have is an example; a
-    random-looking value with fewer owners looks live.  Live-looking values without a telling name or
+    repository and owner.  A value that more than ``few_owners`` owners have in more than
+    ``few_repositories`` repositories is an example; any other random-looking value looks live.  Live-looking values without a telling name or
     form are added to the spans as ``owned``.  Null texts are empty; a null owner or repository counts as one of its own.
     """
     spans = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("stop", pa.int32()), ("hash", pa.int64()), ("random", pa.bool_())]))
@@ -79,12 +81,13 @@ def scan_secrets(docs: DataFrame, owner_col: str, repository_col: str, few_owner
     values = rows.select("row", "owner", "repository", F.explode("found").alias("f")).select("row", "owner", "repository", "f.*")
     places = values.groupBy("hash", "owner", "repository").agg(F.lit(1).alias("one")).groupBy("hash", "owner").agg(F.count("*").alias("n"))
     spread = stored(places.groupBy("hash").agg(F.count("*").alias("owners"), F.sum("n").alias("repositories")), "secret-owners")
-    live = F.col("random") & (F.col("owners") <= few_owners)
+    example = (F.col("owners") > few_owners) & (F.col("repositories") > few_repositories)
+    live = F.col("random") & ~example
     name = F.element_at(F.array(*map(F.lit, KINDS)), F.col("kind") + 1)
     span = F.struct("start", "kind", "stop", F.concat_ws(":", name, "start", "stop").alias("name"))
     judged = values.drop("owner", "repository").join(spread, "hash").groupBy("row").agg(
         F.collect_list(F.when((F.col("kind") < 3) | live, span)).alias("spans"),
-        F.sum(live.cast("long")).alias("n_live"), F.sum((F.col("owners") > few_owners).cast("long")).alias("n_examples"))
+        F.sum(live.cast("long")).alias("n_live"), F.sum(example.cast("long")).alias("n_examples"))
     listed = F.array_join(F.transform(F.sort_array("spans"), lambda s: s["name"]), ",")
     return rows.drop("found").join(judged, "row", "left").select(
         "doc_id", "n_assign", "n_access", "n_hex", "base_sha256", F.coalesce(listed, F.lit("")).alias("spans"),
@@ -92,5 +95,8 @@ def scan_secrets(docs: DataFrame, owner_col: str, repository_col: str, few_owner
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets of every document; its source is the owner, and each document a repository of that owner."""
-    return scan_secrets(read(spark, folder, "documents"), owner_col="source", repository_col="doc_id")
+    """Secrets of every document; its source is the owner, and each document a repository of that owner.
+
+    One document that a second source mirrors makes two repositories, which is no wide copying yet.
+    """
+    return scan_secrets(read(spark, folder, "documents"), owner_col="source", repository_col="doc_id", few_repositories=2)

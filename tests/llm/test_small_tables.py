@@ -132,3 +132,11 @@ def test_quality_learns_from_every_unlabelled_document(spark, scratch):
     scored = {r.doc_id: r for r in quality.document_quality(spark, scratch).collect()}
     assert len(scored) == len(rows) and scored[1].keep and not scored[0].keep
     assert scored[ids[-1]].page < scored[0].page - 0.1  # the same text from source "a"
+
+
+def test_a_mirrored_document_keeps_its_live_credential(spark, scratch):
+    # Credentials made up for the test.
+    mirrored, copied = "Zq8Lm2Xw9Rt4Vb7Np1Ks5", "Hy3Gd6Fj0Ua8Ec2Ow7Ti4"
+    documents(spark, [mirrored, mirrored, copied, copied, copied], ["a", "b", "a", "b", "c"]).write.parquet(f"{scratch}/documents.parquet")
+    rows = {r.doc_id: (r.spans, r.n_live, r.n_examples) for r in secrets.document_secrets(spark, scratch).collect()}
+    assert rows == {0: ("owned:0:21", 1, 0), 1: ("owned:0:21", 1, 0), 2: ("", 0, 1), 3: ("", 0, 1), 4: ("", 0, 1)}
