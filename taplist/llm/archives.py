@@ -44,11 +44,11 @@ def record_head(page_id, url: str | None, size: int, digest: str, refers_to) ->
 
 
 def repeated_payloads(pages: DataFrame) -> DataFrame:
-    """``page_id, refers_to`` of pages whose payload a page with a larger id also has."""
+    """``page_id, digest, refers_to`` of pages whose payload a page with a larger id also has."""
     facts = pages.select("page_id", F.octet_length("html").alias("size"), F.sha1(F.col("html").cast("binary")).alias("digest")).where(F.col("size") >= REVISIT_BYTES)
     facts = stored(facts, "payload-digests")
     latest = stored(facts.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-payloads")
-    return facts.join(latest, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    return facts.join(latest, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
@@ -59,8 +59,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     member of its own, compressed chunk by chunk.  A repeated task writes files of its own, and only those of the successful
     attempt are listed, so read what the result lists.
     """
-    repeats = stored(repeated_payloads(pages), "revisits").select(F.col("page_id").alias("_page"), "refers_to")
-    rows = pages.select("page_id", "url", F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")).join(repeats, F.col("page_id") == F.col("_page"), "left")
+    repeats = stored(repeated_payloads(pages), "revisits").select(F.col("page_id").alias("_page"), "digest", "refers_to")
+    rows = pages.select("page_id", "url", F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
+    rows = rows.join(repeats, (F.col("page_id") == F.col("_page")) & (F.sha1("payload") == F.col("digest")), "left")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
@@ -88,7 +89,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
-    return stored(rows.drop("_page").mapInArrow(write, "path string, records long"), "archive-files")
+    return stored(rows.drop("_page", "digest").mapInArrow(write, "path string, records long"), "archive-files")
 
 
 class _Members:

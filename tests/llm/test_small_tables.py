@@ -140,3 +140,11 @@ def test_a_mirrored_document_keeps_its_live_credential(spark, scratch):
     documents(spark, [mirrored, mirrored, copied, copied, copied], ["a", "b", "a", "b", "c"]).write.parquet(f"{scratch}/documents.parquet")
     rows = {r.doc_id: (r.spans, r.n_live, r.n_examples) for r in secrets.document_secrets(spark, scratch).collect()}
     assert rows == {0: ("owned:0:21", 1, 0), 1: ("owned:0:21", 1, 0), 2: ("", 0, 1), 3: ("", 0, 1), 4: ("", 0, 1)}
+
+
+def test_archives_store_every_payload_of_a_repeated_page_id(spark, scratch):
+    shared, other = "a" * 2000, "b" * 2000
+    pages = spark.createDataFrame([(1, "u", shared), (1, "u", other), (2, "v", shared)], "page_id long, url string, html string")
+    read = archives.read_chunks(archives.write_archives(pages, f"file://{scratch}")).collect()
+    assert sorted((r.page_id, r.record_type, bytes(r.data)) for r in read) == [
+        (1, "response", other.encode()), (1, "revisit", b""), (2, "response", shared.encode())]
