@@ -157,6 +157,10 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark window; all columns stay as they are."""
-    found = contamination(docs, benchmark).where("contaminated").select(F.col("doc_id").alias("_hit_id")).distinct()
-    return docs.join(stored(found, "contaminated"), docs["doc_id"].eqNullSafe(F.col("_hit_id")), "left_anti")
+    """``docs`` without the documents that contain a benchmark window; all columns stay as they are.
+
+    Whether a document is dropped depends on its text alone, so texts are matched by digest and ids may be null or repeated.
+    """
+    digest = F.sha2(docs["text"].cast("binary"), 256)
+    found = contamination(docs.select(digest.alias("doc_id"), "text"), benchmark).where("contaminated").select(F.col("doc_id").alias("_hit")).distinct()
+    return docs.join(stored(found, "contaminated"), digest == F.col("_hit"), "left_anti")

@@ -148,3 +148,10 @@ def test_archives_store_every_payload_of_a_repeated_page_id(spark, scratch):
     read = archives.read_chunks(archives.write_archives(pages, f"file://{scratch}")).collect()
     assert sorted((r.page_id, r.record_type, bytes(r.data)) for r in read) == [
         (1, "response", other.encode()), (1, "revisit", b""), (2, "response", shared.encode())]
+
+
+def test_clean_documents_without_an_id_stay(spark):
+    item = words(14, 5)
+    docs = spark.createDataFrame([(None, item), (None, words(30, 7)), (1, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert {r.text for r in decontamination.without_benchmark(docs, items).collect()} == {words(30, 7), None}
