@@ -7,6 +7,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from taplist.llm.common import read
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""  # the vocabulary's split pattern
+BATCH_ROWS = 256
 BLOCK_CHARS = 65_536  # longer texts are split near every so many characters
 LONG_BLANK = 4096  # white space this long is encoded outside the split pattern, which would overflow its stack
 
@@ -49,8 +51,13 @@ class ByteTokenizer:
 
     def __init__(self, ranks: bytes):
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        self.ranks = table
         self.split = tiktoken.Encoding("split", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
-        self.whole = tiktoken.Encoding("whole", pat_str=r"[\s\S]+", mergeable_ranks=table, special_tokens={})
+
+    @cached_property
+    def whole(self) -> tiktoken.Encoding:
+        """Takes any text as a single match."""
+        return tiktoken.Encoding("whole", pat_str=r"[\s\S]+", mergeable_ranks=self.ranks, special_tokens={})
 
     def encode(self, text: str) -> np.ndarray:
         parts = [(self.whole if single else self.split).encode_to_numpy(part, disallowed_special=()) for part, single in blocks(text)]
@@ -73,6 +80,13 @@ def tokenizer(ranks: bytes) -> ByteTokenizer:
     return _loaded[key]
 
 
+def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in slices, so that a worker holds the tokens of few texts at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, BATCH_ROWS):
+            yield batch.slice(start, BATCH_ROWS)
+
+
 def encode_texts(texts: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col`` and ``ids`` (the text's token ids) for every row of ``texts``.
 
@@ -83,7 +97,7 @@ def encode_texts(texts: DataFrame, ranks: bytes, id_col: str = "doc_id", text_co
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = tokenizer(ranks)
-        for batch in batches:
+        for batch in _few_rows(batches):
             ids = [coder.encode(text or "") for text in batch.column(1).to_pylist()]
             ends = np.cumsum([0, *map(len, ids)])
             flat = np.concatenate([np.zeros(0, np.uint32), *ids]).astype(np.int32)
@@ -98,29 +112,30 @@ def decode_ids(encoded: DataFrame, ranks: bytes, id_col: str = "doc_id") -> Data
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = tokenizer(ranks)
-        for batch in batches:
+        for batch in _few_rows(batches):
             decoded = [coder.decode(ids.values.to_numpy()) for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], names=[id_col, "ids", "decoded"])
 
     return encoded.select(id_col, "ids").mapInArrow(decode, f"`{id_col}` {kind}, ids array<int>, decoded binary")
 
 
-def token_digests(decoded: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Per row of ``decode_ids``: ``n_tokens`` and SHA-256 digests of the ids (four bytes each, low byte first) and of the decoded bytes."""
-    kind = decoded.schema[id_col].dataType.simpleString()
+def token_digests(encoded: DataFrame, ranks: bytes, id_col: str = "doc_id") -> DataFrame:
+    """Per row of ``encode_texts``: ``n_tokens`` and SHA-256 digests of the ids (four bytes each, low byte first) and of the bytes that they decode to."""
+    kind = encoded.schema[id_col].dataType.simpleString()
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [row.values.to_numpy().astype("<u4").tobytes() for row in batch.column(1)]
-            columns = [pa.array([len(row) // 4 for row in ids], pa.int64()), pa.array([hashlib.sha256(row).hexdigest() for row in ids], pa.string()),
-                       pa.array([hashlib.sha256(row.as_buffer()).hexdigest() for row in batch.column(2)], pa.string())]
+        coder = tokenizer(ranks)
+        for batch in _few_rows(batches):
+            ids = [row.values.to_numpy() for row in batch.column(1)]
+            columns = [pa.array([len(row) for row in ids], pa.int64()), pa.array([hashlib.sha256(row.astype("<u4").tobytes()).hexdigest() for row in ids], pa.string()),
+                       pa.array([hashlib.sha256(coder.decode(row)).hexdigest() for row in ids], pa.string())]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=[id_col, "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return decoded.select(id_col, "ids", "decoded").mapInArrow(digest, f"`{id_col}` {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return encoded.select(id_col, "ids").mapInArrow(digest, f"`{id_col}` {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of the bytes that they decode to."""
     with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANKS), "rb") as file:
         ranks = file.read()
-    return token_digests(decode_ids(encode_texts(read(spark, folder, "documents"), ranks), ranks))
+    return token_digests(encode_texts(read(spark, folder, "documents"), ranks), ranks)

@@ -55,6 +55,8 @@ def test_document_tokens_round_trip(spark, tmp_path, ranks):
         ids = np.array(library.encode_ordinary(text or ""), "<u4")
         assert (got[i].n_tokens, got[i].ids_sha256) == (len(ids), hashlib.sha256(ids.tobytes()).hexdigest())
         assert got[i].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
+    decoded = byte_tokens.decode_ids(byte_tokens.encode_texts(rows, ranks), ranks).where("doc_id is not null").collect()
+    assert {r.doc_id: bytes(r.decoded).decode() for r in decoded} == {i: text or "" for i, text in enumerate(texts)}
     assert byte_tokens.encode_texts(rows.limit(0), ranks).count() == 0
 
 
