@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from taplist.functions.expressions import stable_uuid
 from taplist.plans import changes as C
 from taplist.plans import lifecycle as L
 from taplist.plans.batch import CHECKED, ChangeResult, publish_result, run_time, with_checked_changes
-from taplist.session import checkpoint_dir
+from taplist.plans.layers import change_layers
+from taplist.session import checkpointed
 
 # The audit action logged for each (operation, table) that succeeds: the 19
 # action names of the catalogue's audit trail.
@@ -50,10 +53,8 @@ ENTITY_TYPES = {
     "breweries_favorites": "breweries_favorites",
 }
 
-# Kinds of change in the order a batch applies them: creations first, then
-# edits, then removals, so a change can refer to a row created by an earlier
-# kind of the same batch.
-ORDER = [
+# Every kind of change with the function that applies a batch of it.
+KINDS = [
     ("insert", "users", C.insert_users_result),
     ("insert", "breweries", C.insert_breweries_result),
     ("insert", "beers", C.insert_beers_result),
@@ -118,70 +119,103 @@ def audit_rows(outcomes: DataFrame, changes: DataFrame, now) -> DataFrame:
     )
 
 
+def _present(changes: DataFrame) -> list[tuple]:
+    """The entries of ``KINDS`` that occur among the changes."""
+    found = {(r.op, r.entity) for r in changes.select("op", "entity").distinct().collect()}
+    return [kind for kind in KINDS if any(op == kind[0] and (entity == kind[1] or kind[1] == "favorites" and entity.endswith("_favorites")) for op, entity in found)]
+
+
+def _deltas(kind, c: model.Catalog, now) -> tuple[DataFrame, dict[str, tuple[DataFrame | None, DataFrame | None]]]:
+    """What one kind of change does: its outcomes, and per table the ids that it replaces or removes and its new rows."""
+    result = kind[2](c, now)
+    done = result.outcomes.select("seq", "status", *(["id"] if "id" in result.outcomes.columns else [])).transform(checkpointed)
+    deltas = {}
+    if done.where("status = 'applied'").isEmpty():
+        return done, deltas
+    for name, table in result.tables.items():
+        if name.startswith("_"):
+            continue
+        added, removed, touched = (result.tables.get(f"_{what}_{name}") for what in ("added", "removed", "touched"))
+        gone = [df.toDF("id") for df in (removed, touched) if df is not None]
+        gone = reduce(DataFrame.unionByName, gone).distinct().transform(checkpointed) if gone else None
+        fresh = [added] if added is not None else []
+        if touched is not None:
+            fresh.append(table.join(touched.toDF("_touched").distinct(), F.col("id") == F.col("_touched"), "left_semi"))
+        deltas[name] = gone, reduce(DataFrame.unionByName, fresh).transform(checkpointed) if fresh else None
+    return done, deltas
+
+
+class _Table:
+    """A table under change: the rows it began with, the ids replaced or removed since, and the rows that stand in for them.
+
+    However many layers are applied, reading it takes one anti join and one union.
+    """
+
+    def __init__(self, base: DataFrame):
+        self.base, self.gone, self.fresh = base, None, None
+
+    def change(self, deltas: list[tuple[DataFrame | None, DataFrame | None]]) -> None:
+        gone = [ids for ids, _ in deltas if ids is not None]
+        fresh = [rows for _, rows in deltas if rows is not None]
+        if gone:
+            ids = reduce(DataFrame.unionByName, gone)
+            if self.fresh is not None:
+                fresh.append(self.fresh.join(ids.distinct().toDF("_gone"), F.col("id") == F.col("_gone"), "left_anti"))
+            self.gone = (ids if self.gone is None else ids.unionByName(self.gone)).distinct().transform(checkpointed)
+        elif self.fresh is not None:
+            fresh.append(self.fresh)
+        self.fresh = reduce(DataFrame.unionByName, fresh).transform(checkpointed) if fresh else None
+
+    def read(self) -> DataFrame:
+        kept = self.base if self.gone is None else self.base.join(self.gone.toDF("_gone"), F.col("id") == F.col("_gone"), "left_anti")
+        return kept if self.fresh is None else kept.unionByName(self.fresh)
+
+
+AT_ONCE = 16  # kinds of change of one layer whose jobs run side by side
+
+
 def apply_all(c: model.Catalog, now=None) -> ChangeResult:
-    """Apply every kind of queued change in ``ORDER``; each kind sees the tables the previous ones left.
+    """Apply every queued change as if one by one in ``seq`` order.
+
+    Changes are layered by what they depend on (``plans.layers``).  The changes
+    of a layer don't disturb each other, so all its kinds are applied at once to the tables
+    that the layers before it left.  A queue takes as many layers as its longest chain of dependent
+    changes, such as edits of one row.
 
     Returns all outcomes (seq, op, entity, status) and the tables that
     changed, with the audit trail and its new rows.
     """
     now = run_time(now)
+    spark = c["change_requests"].sparkSession
     current = with_checked_changes(c)
     changes = current[CHECKED]
-    outcomes = []
-    audit = []
-    changed = set()
-    checkpoint_dir(c["change_requests"].sparkSession)
-    kinds = {(r.op, r.entity) for r in changes.select("op", "entity").distinct().collect()}
-    for op, entity, fn in ORDER:
-        entities = ("beers_favorites", "breweries_favorites") if entity == "favorites" else (entity,)
-        if not any((op, e) in kinds for e in entities):
-            continue
-        result = fn(current, now)
-        done = result.outcomes.select("seq", "status", *(["id"] if "id" in result.outcomes.columns else [])).checkpoint(eager=True)
-        outcomes.append(done.select("seq", "status"))
-        audit.append(audit_rows(done, changes, now))
-        if done.filter(F.col("status") == "applied").isEmpty():
-            continue
-        # Each kind reads the tables the previous kinds left; a reliable
-        # checkpoint of the tables it changed keeps the plans of later kinds
-        # from growing with every kind before them.  Kinds absent from the
-        # batch, or with nothing applied, leave the tables as they were.
-        tables = {}
-        for name, table in result.tables.items():
-            if name.startswith("_"):
-                continue
-            added = result.tables.get(f"_added_{name}")
-            removed = result.tables.get(f"_removed_{name}")
-            touched = result.tables.get(f"_touched_{name}")
-            if added is None and removed is None and touched is None:
-                tables[name] = table.checkpoint(eager=True)
-                continue
-            # The kind reports what it changed: appended rows, removed ids or
-            # the ids of edited rows.  The previous version is kept, minus the
-            # removed and edited ids, plus checkpointed new rows and the
-            # checkpointed after-images of edited rows, so no whole table is
-            # rewritten inside the batch.
-            kept = current[name]
-            if removed is not None:
-                gone = removed.toDF("_gone").checkpoint(eager=True)
-                kept = kept.join(gone, F.col("id") == F.col("_gone"), "left_anti")
-            if touched is not None:
-                ids = touched.toDF("_edited").distinct().checkpoint(eager=True)
-                after = table.join(ids, F.col("id") == F.col("_edited"), "left_semi").checkpoint(eager=True)
-                kept = kept.join(ids, F.col("id") == F.col("_edited"), "left_anti").unionByName(after)
-            if added is not None:
-                kept = kept.unionByName(added.checkpoint(eager=True))
-            tables[name] = kept
-        current = current.replace(**tables)
-        changed |= tables.keys()
-    spark = changes.sparkSession
+    layers = change_layers(current)
+    layered = changes.join(layers, "seq", "left").withColumn("layer", F.coalesce("layer", F.lit(0))).transform(checkpointed)
+    states: dict[str, _Table] = {}
+    outcomes, audit = [], []
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        for layer in range((layered.agg(F.max("layer")).first()[0] or 0) + 1):
+            own = layered.where(F.col("layer") == layer).drop("layer")
+            now_seen = current.replace(**{CHECKED: own}, **{name: state.read() for name, state in states.items()})
+            apply = inheritable_thread_target(spark)(lambda kind: _deltas(kind, now_seen, now))
+            results = list(pool.map(apply, _present(own)))
+            changed: dict[str, list] = {}
+            for done, deltas in results:
+                outcomes.append(done.select("seq", "status"))
+                audit.append(audit_rows(done, changes, now))
+                for name, delta in deltas.items():
+                    changed.setdefault(name, []).append(delta)
+            if results:
+                new_audit = reduce(DataFrame.unionByName, audit[-len(results):]).transform(checkpointed)
+                changed["activity_log"] = [(None, new_audit)]
+            for name in changed:
+                states.setdefault(name, _Table(c[name]))
+            list(pool.map(inheritable_thread_target(spark)(lambda name: states[name].change(changed[name])), changed))
     if not outcomes:
         outcomes.append(spark.createDataFrame([], "seq bigint, status string"))
-        audit.append(spark.createDataFrame([], model.schema_of("activity_log")))
     all_outcomes = reduce(DataFrame.unionByName, outcomes).join(changes.select("seq", "op", "entity"), "seq")
-    new_audit = reduce(DataFrame.unionByName, audit)
-    tables = {name: current[name] for name in changed}
-    tables["activity_log"] = c["activity_log"].unionByName(new_audit)
+    tables = {name: state.read() for name, state in states.items()}
+    tables.setdefault("activity_log", c["activity_log"])
     return ChangeResult(all_outcomes.select("seq", "op", "entity", "status"), tables)
 
 
@@ -190,12 +224,7 @@ def audit_events_frame(c: model.Catalog, now=None) -> DataFrame:
     now = run_time(now)
     c = with_checked_changes(c)
     changes = c[CHECKED]
-    kinds = {(r.op, r.entity) for r in changes.select("op", "entity").distinct().collect()}
-    parts = [
-        audit_rows(fn(c, now).outcomes, changes, now)
-        for op, entity, fn in ORDER
-        if any((op, e) in kinds for e in (("beers_favorites", "breweries_favorites") if entity == "favorites" else (entity,)))
-    ]
+    parts = [audit_rows(fn(c, now).outcomes, changes, now) for _, _, fn in _present(changes)]
     if not parts:
         return c["change_requests"].sparkSession.createDataFrame([], model.schema_of("activity_log"))
     return reduce(DataFrame.unionByName, parts)
@@ -204,6 +233,5 @@ def audit_events_frame(c: model.Catalog, now=None) -> DataFrame:
 def audit_events(spark: SparkSession, folder: str, now=None, target=None) -> DataFrame:
     """Audit-trail rows for the successful changes of the queue, after publishing the trail with them appended."""
     c = model.load(spark, folder)
-    checkpoint_dir(spark)
-    rows = audit_events_frame(c, now).checkpoint()
+    rows = audit_events_frame(c, now).transform(checkpointed)
     return publish_result(spark, ChangeResult(rows, {"activity_log": c["activity_log"].unionByName(rows)}), target)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from taplist import model
 from taplist.plans.quality import distinct_changes, error_names
-from taplist.session import checkpoint_dir, scratch_dir
+from taplist.session import checkpointed, scratch_dir
 from taplist.sources.catalog import publish
 
 APPLIED = "applied"
@@ -49,8 +49,7 @@ def checked_changes(changes: DataFrame) -> DataFrame:
 
 def with_checked_changes(catalog: model.Catalog) -> model.Catalog:
     """The catalogue carrying its change batch already de-duplicated and validated (checkpointed once)."""
-    checkpoint_dir(catalog["change_requests"].sparkSession)
-    checked = checked_changes(catalog["change_requests"]).checkpoint(eager=True)
+    checked = checked_changes(catalog["change_requests"]).transform(checkpointed)
     return catalog.replace(**{CHECKED: checked})
 
 
@@ -130,8 +129,7 @@ def settle(df: DataFrame, key, status: str = "status", winner: str = "lowest", l
     # The settled batch feeds the outcomes and every table rewrite; one
     # reliable checkpoint of it (a batch, far smaller than the tables) keeps
     # those branches from each re-running the checks.
-    checkpoint_dir(settled.sparkSession)
-    return settled.checkpoint(eager=True)
+    return settled.transform(checkpointed)
 
 
 def applied(df: DataFrame, status: str = "status") -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that keep plans adaptive: AQE re-plans joins from measured shuffle
 # sizes (a sort-merge join becomes a broadcast only when the measured side is
@@ -59,6 +59,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a shared folder before running taplist jobs")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the checkpoint folder, in as few files as its size needs.
+
+    Meant for results the size of a batch: unions and joins leave them in many
+    tiny partitions, and each would become a file.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.hint("rebalance").checkpoint()
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run's intermediate tables, under the checkpoint folder."""
     base = checkpoint_dir(spark)

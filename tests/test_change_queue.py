@@ -1,8 +1,14 @@
 import os
 
+from taplist.plans import audit
+from taplist.plans.batch import with_checked_changes
+from taplist.plans.layers import change_layers
 from taplist.sources.catalog import read_published
 from taplist.streaming import change_queue
-from tests.builders import ADMIN, ALICE, BEER, BREWERY, CAROL, NOW, catalog, change, uid, write_folder
+from tests.builders import (
+    ADMIN, ALICE, BEER, BEER2, BOB, BREWERY, BREWERY2, CAROL, NOW, REVIEW, REVIEW2, catalog, change, uid, upload, write_folder,
+)
+from tests.oracle import normalise
 
 
 def _arrive(cat, scratch, source, n):
@@ -44,31 +50,67 @@ def test_queue_applies_each_change_once_across_restarts(spark, scratch):
         "beer_created", "beer_soft_deleted"}
 
 
-def test_batch_deltas_equal_full_rewrites(spark):
-    from taplist.plans import audit
-    from tests.builders import BOB, REVIEW, REVIEW2, upload
-    from tests.oracle import normalise
+FORM = dict(name="Fresh", brewery_id=BREWERY, description="d", style="Lager", ibu="30", abv="4.5", color="gold", deleteCoverImage="false")
 
-    form = dict(name="Fresh", brewery_id=BREWERY, description="d", style="Lager", ibu="30", abv="4.5", color="gold",
-                deleteCoverImage="false")
-    review_form = dict(beer_id=None, review="an edited review text", rating="4", deleted=f'["{uid(40)}"]')
-    c = catalog(spark, [
-        change(1, "insert", "beers", beer=form),
-        change(2, "update", "beers", target_id=BEER, beer=dict(form, name="Renamed")),
-        change(3, "update", "beer_reviews", target_id=REVIEW, review=review_form, uploads=[upload()]),
-        change(4, "soft_delete", "review_photos", actor=ADMIN, target_id=uid(40)),
+
+def one_by_one(c):
+    """The tables after each change is applied on its own, in seq order."""
+    for row in c["change_requests"].orderBy("seq").collect():
+        single = c.replace(change_requests=c["change_requests"].where(f"seq = {row.seq}"))
+        [(_, _, fn)] = [kind for kind in audit.KINDS if kind[0] == row.op and (kind[1] == row.entity or kind[1] == "favorites" and "favorites" in row.entity)]
+        result = fn(single, NOW)
+        new = {name: table.checkpoint() for name, table in result.tables.items() if not name.startswith("_")}
+        events = audit.audit_rows(result.outcomes, single["change_requests"], NOW)
+        c = c.replace(**new, activity_log=c["activity_log"].unionByName(events).checkpoint())
+    return c
+
+
+def assert_same_tables(c):
+    result, expected = audit.apply_all(c, NOW), one_by_one(c)
+    for name in ("users", "breweries", "beers", "beer_reviews", "review_photos", "beers_favorites", "breweries_favorites", "activity_log"):
+        got = result.tables.get(name, c[name])
+        assert normalise(got.collect()) == normalise(expected[name].select(*got.columns).collect()), name
+    return result
+
+
+def test_delete_restore_delete_ends_deleted(spark):
+    ops = ["soft_delete", "restore", "soft_delete"]
+    c = catalog(spark, [change(i, op, "beers", target_id=BEER) for i, op in enumerate(ops)])
+    layers = {r.seq: r.layer for r in change_layers(with_checked_changes(c)).collect()}
+    assert layers == {0: 0, 1: 1, 2: 2}
+    result = audit.apply_all(c, NOW)
+    assert result.tables["beers"].where(f"id = '{BEER}'").first().deleted_at == NOW
+    assert {r.status for r in result.outcomes.collect()} == {"applied"}
+
+
+def test_mixed_queue_equals_changes_applied_one_by_one(spark):
+    edit = dict(beer_id=None, review="an edited review text", rating="4", deleted=f'["{uid(40)}"]')
+    assert_same_tables(catalog(spark, [
+        change(1, "insert", "beers", beer=FORM),
+        change(2, "update", "beers", target_id=BEER, beer=dict(FORM, name="Renamed"), uploads=[upload()]),
+        change(3, "update", "beers", target_id=BEER, beer=dict(FORM, name="Again")),  # keeps the cover that the edit before it set
+        change(4, "update", "beer_reviews", target_id=REVIEW, review=edit, uploads=[upload()]),
         change(5, "restore", "beer_reviews", actor=BOB, target_id=REVIEW2),
-        change(6, "soft_delete", "breweries", actor=ADMIN, target_id=BREWERY),
-        change(7, "delete", "beers_favorites", actor=CAROL, target_id=uid(50)),
-        change(8, "insert", "users", actor=None, signup=dict(email="new@x.io", display_name="newbie")),
+        change(6, "soft_delete", "breweries", actor=ADMIN, target_id=BREWERY),  # also stamps the new beer and the restored review
+        change(7, "insert", "beers_favorites", actor=BOB, favorite=dict(table="beers", target_id=BEER)),  # too late
+        change(8, "restore", "breweries", actor=ADMIN, target_id=BREWERY),
+        change(9, "update", "beers", actor=BOB, target_id=BEER2, beer=dict(FORM, brewery_id=BREWERY2)),
+        change(10, "purge", "breweries", actor=ADMIN, target_id=BREWERY2),  # takes the beer that has just moved there, and its review
+        change(11, "insert", "beer_reviews", actor=CAROL, review=dict(beer_id=BEER2, review="much too late for this", rating="3")),
+        change(12, "delete", "beers_favorites", actor=CAROL, target_id=uid(50)),
+    ]))
+
+
+def test_users_in_seq_order(spark):
+    sign_up = dict(email="carol@x.io", display_name="newcomer")
+    c = catalog(spark, [
+        change(1, "insert", "users", signup=sign_up),  # taken
+        change(2, "delete", "users", actor=CAROL, target_id=CAROL),
+        change(3, "insert", "users", signup=sign_up),  # free again
+        change(4, "update", "users", actor=ADMIN, target_id=ALICE, role="admin"),
+        change(5, "purge", "beers", actor=ALICE, target_id=BEER2),  # allowed to the new admin
+        change(6, "update", "users", actor=ADMIN, target_id=ALICE, role="basic"),
+        change(7, "purge", "beers", actor=ALICE, target_id=BEER),
     ])
-    result = audit.apply_all(c, NOW)
-    current = c
-    present = {(r.op, r.entity) for r in c["change_requests"].select("op", "entity").distinct().collect()}
-    for op, entity, fn in audit.ORDER:
-        if not any((op, e) in present for e in (("beers_favorites", "breweries_favorites") if entity == "favorites" else (entity,))):
-            continue
-        step = fn(current, NOW)
-        current = current.replace(**{k: v for k, v in step.tables.items() if not k.startswith("_")})
-    for name in ("users", "breweries", "beers", "beer_reviews", "review_photos", "beers_favorites"):
-        assert normalise(result.tables[name].collect()) == normalise(current[name].select(*result.tables[name].columns).collect()), name
+    result = assert_same_tables(c)
+    assert {r.seq: r.status for r in result.outcomes.collect()} == {1: "conflict", 2: "applied", 3: "applied", 4: "applied", 5: "applied", 6: "applied", 7: "forbidden"}

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 from taplist.plans import changes as C
 from taplist.plans import lifecycle as L
 from tests.builders import (
-    ADMIN, ALICE, BEER, BEER2, BEER_DEAD, BOB, BREWERY, BREWERY2, CAROL, NOW, REVIEW, REVIEW2, catalog, change, uid,
+    ADMIN, ALICE, BEER, BEER2, BEER_DEAD, BOB, BREWERY, BREWERY2, CAROL, NOW, REVIEW, REVIEW2, T0, catalog, change, uid,
     upload,
 )
 
@@ -206,3 +206,15 @@ def test_hard_deletes_publish_all_changed_tables(spark, scratch):
     assert row.status == "applied"
     left = {t: read_published(spark, f"{scratch}/out", t).count() for t in ("breweries", "beers", "beer_reviews", "review_photos", "beers_favorites")}
     assert left == {"breweries": 1, "beers": 1, "beer_reviews": 0, "review_photos": 0, "beers_favorites": 0}
+
+
+def test_two_edits_never_give_an_author_two_reviews_of_one_beer(spark):
+    second = dict(id=uid(32), author_id=ALICE, beer_id=BEER2, review="another fine review", rating=3, date_created=T0, date_updated=T0)
+    third = dict(second, id=uid(33), beer_id=BEER_DEAD)
+    form = dict(review="moved to the same beer", rating="3", beer_id=uid(23), deleted=None)
+    new_beer = dict(id=uid(23), name="New", brewery_id=BREWERY, author_id=BOB, date_created=T0, date_updated=T0)
+    c = catalog(spark, [change(1, "update", "beer_reviews", target_id=uid(32), review=form), change(2, "update", "beer_reviews", target_id=uid(33), review=form)],
+                beer_reviews=[second, third], beers=[new_beer])
+    result = C.update_reviews_result(c, NOW)
+    assert {r.seq: r.status for r in result.outcomes.collect()} == {1: "applied", 2: "conflict"}
+    assert result.tables["beer_reviews"].where(f"beer_id = '{uid(23)}'").count() == 1
