@@ -137,3 +137,25 @@ def stable_uuid(*parts) -> Column:
         F.concat(F.lit("8"), F.substring(h, 18, 3)),
         F.substring(h, 21, 12),
     )
+
+
+_IPV4 = r"(?:(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(?:[.](?!$)|$)){4}$"
+
+
+def client_of(ip) -> Column:
+    """The client behind an address: IPv4 as it is, also when mapped into IPv6; of other IPv6 addresses the first 56 bits.
+
+    Providers hand out whole IPv6 ranges, so addresses that share these bits
+    (14 lower-case hex digits) are one client.  Text that is no address stays as it is.
+    """
+    ip = col_(ip)
+    mapped = F.regexp_extract(ip, f"(?i)^::ffff:({_IPV4})", 1)
+    groups = F.regexp_replace(F.lower(ip), f"(?<=:){_IPV4}", "0:0")  # a dotted end lies beyond the first 56 bits
+    halves = F.split(groups, "::")
+    part = lambda k: F.filter(F.split(F.coalesce(F.get(halves, F.lit(k)), F.lit("")), ":"), lambda g: g != "")
+    left, right = part(0), part(1)
+    given, short = F.size(left) + F.size(right), F.size(halves) == 2
+    valid = F.when(short, given <= 7).otherwise(given == 8) & groups.rlike("^(?:[0-9a-f]{1,4}(?::(?!$)|::|$)|^::)+$") & (F.size(halves) <= 2) & groups.contains(":")
+    whole = F.concat(left, F.array_repeat(F.lit("0"), F.greatest(8 - given, F.lit(0))), right)
+    digits = F.substring(F.array_join(F.transform(whole, lambda g: F.lpad(g, 4, "0")), ""), 1, 14)
+    return F.when(mapped != "", mapped).when(valid, digits).otherwise(ip)

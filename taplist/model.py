@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -77,16 +78,23 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, folder: str, name: str, check: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, check: bool = True, every_file: bool = False) -> DataFrame:
     """Scan one table with its declared schema.
 
-    With ``check`` the file schema (footer metadata only, read on the driver)
-    must have exactly the declared columns and types, else ``ValueError``.
+    With ``check`` the file schema (footer metadata only) must have exactly the
+    declared columns and types, else ``ValueError``.  One part file stands for all,
+    unless ``every_file`` is set: then tasks read all footers, and one file with another type or an unknown column
+    fails the check.  A column that only some files lack reads as null.
     """
     declared = schema_of(name)
     path = table_path(folder, name)
     if check:
-        found = spark.read.parquet(path).schema
+        try:
+            found = spark.read.option("mergeSchema", every_file).parquet(path).schema
+        except Py4JJavaError as error:
+            if "CANNOT_MERGE_SCHEMAS" not in str(error):
+                raise
+            raise ValueError(f"{path}: the files' schemas differ") from error
         if not _same_shape(found, declared):
             raise ValueError(f"{path}: schema {found.simpleString()} differs from declared {declared.simpleString()}")
     return spark.read.schema(declared).parquet(path)

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from taplist import model
 from taplist.functions.expressions import is_email, is_uuid_v4, utrim
 from taplist.operators.relational import once_per_key
+from taplist.session import scratch_dir
+from taplist.sources.catalog import publish
 
 # Declared types an upload may have, and the per-file size cap for beer and
 # review uploads (bytes).  Brewery covers and avatars have no cap.
@@ -183,15 +185,16 @@ def validation(changes: DataFrame) -> DataFrame:
     return checked.withColumn("valid", F.size("errors") == 0)
 
 
-def validate_change_requests(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+def validate_change_requests(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Validity and failing fields of every queued change.
 
-    With ``quarantine``, the invalid changes and their errors are also
-    appended to that table.
+    Also publishes two tables together under ``target``: ``accepted_changes``, the valid changes
+    with trimmed texts, and ``quarantine``, the others with their errors.  Without a target they
+    go to a new folder under the shared checkpoint folder.
     """
     changes = model.read_table(spark, folder, "change_requests")
-    if quarantine:
-        write_quarantine(split_valid(changes)[1], quarantine)
+    valid, invalid = split_valid(changes)
+    publish(spark, {"accepted_changes": valid, "quarantine": invalid}, target or scratch_dir(spark, "validated-changes"))
     return validation(changes).select("seq", "valid", "errors")
 
 
@@ -203,11 +206,6 @@ def split_valid(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, invalid
 
 
-def write_quarantine(invalid: DataFrame, target: str) -> None:
-    """Append invalid changes, with their errors, to a quarantine table."""
-    invalid.write.mode("append").parquet(target)
-
-
 # ---------------------------------------------------------------- targets
 
 _OWNER = {

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taplist import model
 from taplist.functions.redact import redact
 from taplist.operators.relational import once_per_key
+from taplist.session import checkpointed, scratch_dir
+from taplist.sources.catalog import new_version
 
 QUOTA_LIMIT = 200
 QUOTA_WINDOW_SECONDS = 60
@@ -45,21 +45,17 @@ def log_lines(requests: DataFrame) -> DataFrame:
 
 
 def request_log_lines(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """The kept request log, one line per distinct request.
+    """The kept request log, one line per distinct request, as this run wrote it.
 
-    With ``target``, the lines are also appended to that folder,
-    partitioned by the UTC date of the request.
+    The log is partitioned by the UTC date of the request and, within a date, by
+    ``run``, so every run has folders of its own and a repeated run replaces or mixes with none.
+    Without a ``target`` the log goes to a new folder under the shared checkpoint folder.
     """
+    target, run = target or scratch_dir(spark, "request-log"), new_version()
     lines = log_lines(distinct_requests(spark, folder))
-    if target:
-        write_request_log(lines, target)
-    return lines
-
-
-def write_request_log(lines: DataFrame, target: str) -> None:
-    """Append log lines to a folder partitioned by the UTC date of started_at."""
     day = F.date_from_unix_date(F.floor(F.unix_micros("started_at") / F.lit(86_400_000_000)).cast("int"))
-    lines.withColumn("log_date", day).write.mode("append").partitionBy("log_date").parquet(target)
+    lines.withColumn("log_date", day).withColumn("run", F.lit(run)).write.mode("append").partitionBy("log_date", "run").parquet(target)
+    return spark.read.parquet(target).where(F.col("run") == run).select(*lines.columns)
 
 
 def aligned_window_start(ts: str, window_seconds: int):
@@ -86,46 +82,33 @@ def request_quota_windows(spark: SparkSession, folder: str, limit: int = QUOTA_L
     return quota_windows(distinct_requests(spark, folder), limit, window)
 
 
-_ANCHORED_SCHEMA = "request_id string, ip string, window_start timestamp, window_position bigint, blocked boolean"
-
-
-def _replay_windows(limit: int, window_seconds: int):
-    """Replays anchored windows over rows sorted by (ip, segment, t, request_id).
+def window_starts(times: DataFrame, window_seconds: int) -> DataFrame:
+    """The times at which anchored windows open: ``times`` (``ip, segment, t``, distinct) reduced to those.
 
-    Runs once per partition over Arrow batches; the open window is carried
-    from one batch to the next, so a segment may span batches.
+    Every time points to the first one at or after the end of a window that
+    it would open.  The segment's first time opens one; following the
+    pointers from there gives all others.  Each pass doubles how far the pointers reach,
+    so the number of passes grows with the logarithm of the longest run of windows.
     """
-    window_us = window_seconds * 1_000_000
-
-    def run(batches):
-        key = None
-        start = None
-        pos = 0
-        for pdf in batches:
-            ips = pdf["ip"].to_numpy()
-            segs = pdf["segment"].to_numpy()
-            times = pdf["t"].to_numpy()
-            starts = np.empty(len(pdf), dtype="int64")
-            positions = np.empty(len(pdf), dtype="int64")
-            for i in range(len(pdf)):
-                k = (ips[i], segs[i])
-                t = times[i]
-                if k != key or t >= start + window_us:
-                    key, start, pos = k, t, 0
-                pos += 1
-                starts[i] = start
-                positions[i] = pos
-            yield pd.DataFrame(
-                {
-                    "request_id": pdf["request_id"].to_numpy(),
-                    "ip": ips,
-                    "window_start": pd.to_datetime(starts, unit="us", utc=True),
-                    "window_position": positions,
-                    "blocked": positions > limit,
-                }
-            )
-
-    return run
+    span = window_seconds * 1_000_000
+    bucket = lambda t: F.floor(t / F.lit(span))
+    ends = times.select("ip", "segment", F.col("t").alias("opened"), (F.col("t") + span).alias("t"))
+    both = times.withColumn("opened", F.lit(None).cast("long")).unionByName(ends).withColumn("bucket", bucket(F.col("t")))
+    later = Window.partitionBy("ip", "segment", "bucket").orderBy("t", F.col("opened").isNull()).rowsBetween(0, Window.unboundedFollowing)
+    pointed = both.withColumn("next", F.min(F.when(F.col("opened").isNull(), F.col("t"))).over(later)).where("opened is not null")
+    # No gap within a segment is as long as a window, so what is not in the end's bucket starts the one after it.
+    firsts = times.groupBy("ip", "segment", (bucket(F.col("t")) - 1).alias("bucket")).agg(F.min("t").alias("after"))
+    pointed = pointed.join(firsts, ["ip", "segment", "bucket"], "left")
+    jumps = pointed.select("ip", "segment", F.col("opened").alias("t"), F.coalesce("next", "after").alias("next")).where("next is not null").transform(checkpointed)
+    reached = times.where("t = segment").transform(checkpointed)
+    key = ["ip", "segment", "t"]
+    while True:
+        further = reached.join(jumps, key).select("ip", "segment", F.col("next").alias("t")).transform(checkpointed)
+        if further.isEmpty():
+            return reached
+        reached = reached.unionByName(further).transform(checkpointed)
+        beyond = jumps.select("ip", "segment", F.col("t").alias("next"), F.col("next").alias("beyond"))
+        jumps = jumps.join(beyond, ["ip", "segment", "next"]).select("ip", "segment", "t", F.col("beyond").alias("next")).transform(checkpointed)
 
 
 def activity_segments(requests: DataFrame, window_seconds: int, bucket_seconds: int = 3600) -> DataFrame:
@@ -165,30 +148,26 @@ def activity_segments(requests: DataFrame, window_seconds: int, bucket_seconds:
 def anchored_quota(requests: DataFrame, limit: int = QUOTA_LIMIT, window_seconds: int = QUOTA_WINDOW_SECONDS) -> DataFrame:
     """Quota windows that open at a client's first request and at the first request after each window ends.
 
-    Activity segments shorter than one window form a single window, numbered
-    with a window function on the JVM.  Only longer segments, where the
-    window chain must be replayed request by request, go through Python: they
-    are hash-partitioned by (client, segment), sorted, and replayed by a
-    pandas function per partition, with no per-group call overhead.
+    Activity segments shorter than one window form a single window.  In longer
+    ones the opening times are found by ``window_starts``, and each request joins the latest one before it.
+    All windows over rows hold one client's requests of a single quota window, however busy the client is.
     """
-    w_us = window_seconds * 1_000_000
-    seg = activity_segments(requests, window_seconds)
-    span = Window.partitionBy("ip", "segment")
-    seg = seg.withColumn("_last", F.max("t").over(span))
-    short = seg.filter(F.col("_last") - F.col("segment") < F.lit(w_us))
-    numbered = short.withColumn(
-        "window_position", F.row_number().over(span.orderBy("t", "request_id")).cast("long")
-    ).select(
-        "request_id", "ip", F.timestamp_micros("segment").alias("window_start"), "window_position",
-        (F.col("window_position") > limit).alias("blocked"),
-    )
-    long_rows = seg.filter(F.col("_last") - F.col("segment") >= F.lit(w_us)).select("request_id", "ip", "segment", "t")
-    replayed = (
-        long_rows.repartition("ip", "segment")
-        .sortWithinPartitions("ip", "segment", "t", "request_id")
-        .mapInPandas(_replay_windows(limit, window_seconds), _ANCHORED_SCHEMA)
-    )
-    return numbered.unionByName(replayed)
+    span = window_seconds * 1_000_000
+    segments = activity_segments(requests, window_seconds)
+    lasts = segments.groupBy("ip", "segment").agg(F.max("t").alias("last"))
+    segments = segments.join(lasts, ["ip", "segment"]).transform(checkpointed)
+    is_long = F.col("last") - F.col("segment") >= span
+    short = segments.where(~is_long).select("request_id", "ip", "t", F.col("segment").alias("start"))
+    long_rows = segments.where(is_long).select("request_id", "ip", "segment", "t").withColumn("bucket", F.floor(F.col("t") / F.lit(span)))
+    starts = window_starts(long_rows.select("ip", "segment", "t").distinct(), window_seconds).withColumn("bucket", F.floor(F.col("t") / F.lit(span)))
+    # A window is as long as a bucket, so each bucket holds one opening time at most; a request belongs to that or to the one before.
+    own = starts.select("ip", "segment", "bucket", F.col("t").alias("own"))
+    before = starts.select("ip", "segment", (F.col("bucket") + 1).alias("bucket"), F.col("t").alias("before"))
+    placed = long_rows.join(own, ["ip", "segment", "bucket"], "left").join(before, ["ip", "segment", "bucket"], "left")
+    placed = placed.select("request_id", "ip", "t", F.when(F.col("own") <= F.col("t"), F.col("own")).otherwise(F.col("before")).alias("start"))
+    order = Window.partitionBy("ip", "start").orderBy("t", "request_id")
+    counted = short.unionByName(placed).withColumn("window_position", F.row_number().over(order).cast("long"))
+    return counted.select("request_id", "ip", F.timestamp_micros("start").alias("window_start"), "window_position", (F.col("window_position") > limit).alias("blocked"))
 
 
 def request_quota_anchored(spark: SparkSession, folder: str, limit: int = QUOTA_LIMIT, window: int = QUOTA_WINDOW_SECONDS) -> DataFrame:

@@ -23,12 +23,12 @@ from taplist import model
 def load_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Per catalogue table: rows read and distinct non-null ids, each scan with its declared schema.
 
-    A file whose columns or types differ from the declaration fails the job.
+    Any part file whose columns or types differ from the declaration fails the job.
     The per-table counts are one aggregation each, unioned into one result.
     """
     parts = []
     for name in model.CATALOG_TABLES:
-        df = model.read_table(spark, folder, name, check=True)
+        df = model.read_table(spark, folder, name, every_file=True)
         parts.append(df.agg(F.count(F.lit(1)).alias("row_count"), F.countDistinct("id").alias("distinct_ids"))
                      .select(F.lit(name).alias("table_name"), "row_count", "distinct_ids"))
     out = parts[0]

@@ -54,3 +54,12 @@ def test_failed_publish_leaves_the_previous_version(spark, odd, scratch):
     paths = catalog.committed_paths(spark, scratch)
     assert paths["users"].endswith(f"v-{first}") and "beers" not in paths
     assert catalog.read_published(spark, scratch, "users").count() == users.count()
+
+
+def test_one_differing_part_file_fails_the_load(spark, sf001, scratch):
+    for name in model.CATALOG_TABLES:
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    assert catalog.load_catalog(spark, scratch).count() == len(model.CATALOG_TABLES)
+    spark.range(3).selectExpr("cast(id as string) id", "cast(id as int) email").write.mode("append").parquet(f"{scratch}/users.parquet")
+    with pytest.raises(ValueError):
+        catalog.load_catalog(spark, scratch)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from taplist import model
 from taplist.plans import quality
+from taplist.sources.catalog import read_published
 from tests.oracle import assert_matches, sql_rows
 
 
@@ -128,10 +129,12 @@ def test_invalid_changes_go_to_quarantine(spark, sf001, scratch):
     import os
 
     target = os.path.join(scratch, "quarantine")
-    result = quality.validate_change_requests(spark, sf001, quarantine=target)
+    result = quality.validate_change_requests(spark, sf001, target)
     invalid = {r.seq for r in result.filter(~F.col("valid")).collect()}
-    kept = spark.read.parquet(target)
+    kept = read_published(spark, target, "quarantine")
     assert {r.seq for r in kept.collect()} == invalid
+    accepted = {r.seq for r in read_published(spark, target, "accepted_changes").collect()}
+    assert accepted == {r.seq for r in result.filter("valid").collect()}
     assert kept.filter(F.size("errors") == 0).count() == 0
     valid, _ = quality.split_valid(model.read_table(spark, sf001, "change_requests"))
     assert valid.count() == result.filter(F.col("valid")).count()

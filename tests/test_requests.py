@@ -168,3 +168,11 @@ def test_redaction_leaves_no_secret_however_it_is_written():
     assert redact_text(r'{"cookie":1,"n":1e400,"s":"\ud800"}') == r'{"cookie":"[REDACTED]","n":1e400,"s":"\ud800"}'
     for text in ('{"password":"x"', '{"password":"x"}}', '{"password" "x"}', '{"password":NaN}', '[{"token":1},]'):
         assert redact_text(text) == text
+
+
+def test_a_client_that_never_pauses_is_counted_without_python(spark):
+    rows = [(f"r{i:05d}", "busy", i * 7 % 20011) for i in range(5000)] + [(f"s{i}", "busy", 30) for i in range(9)]
+    df = rq.anchored_quota(_requests(spark, rows), 5, 60)
+    zero = dt.datetime(2026, 6, 1)
+    assert {r.request_id: (int((r.window_start - zero).total_seconds()), r.window_position, r.blocked) for r in df.collect()} == _brute_anchored(rows, 5, 60)
+    assert "Pandas" not in df._jdf.queryExecution().toString() and "Python" not in df._jdf.queryExecution().toString()
