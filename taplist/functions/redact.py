@@ -11,6 +11,7 @@ import re
 
 import pandas as pd
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
@@ -77,5 +78,10 @@ def _redact_udf(bodies: pd.Series) -> pd.Series:
 
 
 def redact(col: Column) -> Column:
-    """Column expression: the body with secret values masked."""
-    return _redact_udf(col)
+    """Column expression: the body with secret values masked.
+
+    Only bodies that hold a secret key's name, or an escape that could spell
+    one, are sent to Python; nothing in the others can change.
+    """
+    may_change = F.lower(col).rlike("|".join([*sorted(SECRET_KEYS), r"\\u"]))
+    return F.coalesce(_redact_udf(F.when(may_change, col)), col)

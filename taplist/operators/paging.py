@@ -68,6 +68,19 @@ def top_page(df: DataFrame, order: list[Column], limit=None, offset=None) -> Dat
     return df.orderBy(*order).offset(offset).limit(limit)
 
 
+def listing(df: DataFrame, order: list[Column], limit=None, offset=None) -> DataFrame:
+    """``df`` with each row's ``rank`` in ``order`` and the ``total`` number of rows.
+
+    With a ``limit`` or ``offset`` only that page is returned, and the rest is
+    neither sorted nor ranked: tasks keep their first ``offset + limit`` rows.
+    """
+    if limit is None and offset is None:
+        return rank_rows(df, order)
+    limit, offset = page_bounds(limit, offset)
+    place = F.row_number().over(Window.orderBy(*order)) + offset  # over the rows of one page
+    return top_page(df, order, limit, offset).select("*", place.cast("long").alias("rank"), F.lit(df.count()).cast("long").alias("total"))
+
+
 def top_k_per_key(
     df: DataFrame,
     key: str,

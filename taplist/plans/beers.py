@@ -9,7 +9,7 @@ from taplist import model
 from taplist.functions.expressions import abv_decode
 from taplist.operators.aggregates import rating_summary as _rating_summary
 from taplist.operators.aggregates import rating_totals, with_ratings
-from taplist.operators.paging import rank_rows
+from taplist.operators.paging import listing
 from taplist.operators.relational import LIVE, lookup, visible
 
 BEER_COLUMNS = [
@@ -29,7 +29,7 @@ def beer_rows(beers: DataFrame, breweries: DataFrame, users: DataFrame) -> DataF
     return named.withColumn("abv", abv_decode("abv"))
 
 
-def beer_catalog_frame(beers, breweries, users, reviews) -> DataFrame:
+def beer_catalog_frame(beers, breweries, users, reviews, limit=None, offset=None) -> DataFrame:
     """Live beers with rating aggregates that count deleted reviews, ranked by last update.
 
     Ratings are aggregated per beer before the join (partial aggregation makes
@@ -37,14 +37,14 @@ def beer_catalog_frame(beers, breweries, users, reviews) -> DataFrame:
     """
     live = visible(beers, LIVE)
     rated = with_ratings(beer_rows(live, breweries, users), rating_totals(reviews), include_deleted=True)
-    ranked = rank_rows(rated.select(*BEER_COLUMNS, "avg_rating", "review_count"), newest_updated_first())
+    ranked = listing(rated.select(*BEER_COLUMNS, "avg_rating", "review_count"), newest_updated_first(), limit, offset)
     return ranked.select(*BEER_COLUMNS, "avg_rating", "review_count", "rank", "total")
 
 
-def beer_catalog(spark: SparkSession, folder: str) -> DataFrame:
+def beer_catalog(spark: SparkSession, folder: str, limit=None, offset=None) -> DataFrame:
     """Catalogue listing: every live beer ranked by date_updated (newest first) with its page total."""
     c = model.load(spark, folder, ["beers", "breweries", "users", "beer_reviews"])
-    return beer_catalog_frame(c["beers"], c["breweries"], c["users"], c["beer_reviews"])
+    return beer_catalog_frame(c["beers"], c["breweries"], c["users"], c["beer_reviews"], limit, offset)
 
 
 def beer_detail_frame(beers, breweries, users, reviews) -> DataFrame:
@@ -64,19 +64,19 @@ def rating_summary(spark: SparkSession, folder: str) -> DataFrame:
     return _rating_summary(model.read_table(spark, folder, "beer_reviews"))
 
 
-def deleted_beers(spark: SparkSession, folder: str) -> DataFrame:
+def deleted_beers(spark: SparkSession, folder: str, limit=None, offset=None) -> DataFrame:
     """Soft-deleted beers ranked by deletion time, newest first."""
     c = model.load(spark, folder, ["beers", "breweries", "users"])
     rows = beer_rows(visible(c["beers"], "true"), c["breweries"], c["users"]).select(*BEER_COLUMNS, "deleted_at")
-    ranked = rank_rows(rows, [F.col("deleted_at").desc_nulls_first(), F.col("id").desc()])
+    ranked = listing(rows, [F.col("deleted_at").desc_nulls_first(), F.col("id").desc()], limit, offset)
     return ranked.select(*BEER_COLUMNS, "deleted_at", "rank", "total")
 
 
-def admin_beers(spark: SparkSession, folder: str, mode: str = LIVE) -> DataFrame:
+def admin_beers(spark: SparkSession, folder: str, mode: str = LIVE, limit=None, offset=None) -> DataFrame:
     """Admin listing of beers in a visibility mode, newest update first."""
     c = model.load(spark, folder, ["beers", "breweries", "users"])
     rows = beer_rows(visible(c["beers"], mode), c["breweries"], c["users"]).select(*BEER_COLUMNS, "deleted_at")
-    ranked = rank_rows(rows, newest_updated_first())
+    ranked = listing(rows, newest_updated_first(), limit, offset)
     return ranked.select(*BEER_COLUMNS, "deleted_at", "rank", "total")
 
 

@@ -17,6 +17,7 @@ from taplist.plans.batch import (
     publish_result,
     APPLIED, ChangeResult, applied, changes_of, first_status, named_rows, run_time, settle, with_actor, with_target,
 )
+from taplist.session import checkpointed
 
 
 def _ts(now):
@@ -125,6 +126,7 @@ def soft_delete_breweries_result(c: model.Catalog, now=None) -> ChangeResult:
     ok = applied(ch)
     breweries = _stamp(c["breweries"], ok.select("target_id"), "id", now)
     under = c["beers"].join(ok.select(F.col("target_id").alias("_b")), F.col("brewery_id") == F.col("_b"), "left_semi")
+    under = under.select("id", "brewery_id").transform(checkpointed)
     beers = _stamp(c["beers"], ok.select("target_id"), "brewery_id", now)
     reviews = _stamp(c["beer_reviews"], under.select("id"), "beer_id", now)
     beer_of = under.select(F.col("id").alias("beer_key"), "brewery_id")
@@ -241,9 +243,13 @@ def _without(c: model.Catalog, tables: dict, table: str, ids: DataFrame) -> None
 
 
 def _under(child: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """Child rows whose ``key`` is one of the parent ids, tagged with the purging change's seq."""
+    """``seq, id`` and stored file path of child rows whose ``key`` is one of the parent ids, with the purging change's seq.
+
+    They are found once: removals, counts, file lists and the next level read them again.
+    """
     p = parents.select(F.col("seq"), F.col("id").alias("_pk"))
-    return child.join(p, F.col(key) == F.col("_pk")).drop("_pk")
+    files = [name for name in ("cover_image", "photo_url") if name in child.columns]
+    return child.join(p, F.col(key) == F.col("_pk")).select("seq", "id", *files).transform(checkpointed)
 
 
 def purge_photos_result(c: model.Catalog, now=None) -> ChangeResult:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taplist import model
 from taplist.operators.aggregates import nest_photos, with_photos
-from taplist.operators.paging import page_bounds, rank_rows, top_k_per_key
+from taplist.operators.paging import listing, page_bounds
 from taplist.operators.relational import LIVE, lookup, once_per_key, visible
 
 REVIEW_COLUMNS = ["id", "author_id", "beer_id", "review", "rating", "date_created", "date_updated"]
@@ -62,22 +62,25 @@ def review_detail(spark: SparkSession, folder: str) -> DataFrame:
     return review_detail_frame(model.load(spark, folder, _REVIEW_TABLES))
 
 
-def review_list(spark: SparkSession, folder: str) -> DataFrame:
+def review_list(spark: SparkSession, folder: str, limit=None, offset=None) -> DataFrame:
     """The global review listing: review_detail's rows ranked newest created first."""
     detail = review_detail_frame(model.load(spark, folder, _REVIEW_TABLES))
-    return rank_rows(detail, [F.col("date_created").desc_nulls_first(), F.col("id").desc()])
+    return listing(detail, [F.col("date_created").desc_nulls_first(), F.col("id").desc()], limit, offset)
 
 
 def _pages_per_beer(c: model.Catalog, beer_ids: DataFrame, limit: int, offset: int) -> DataFrame:
     """One page of live reviews, newest first, for each of ``beer_ids``, with author names.
 
-    The pages are cut on ids and dates alone; texts and the other columns are fetched for the rows on them.
+    Copies of a review share a ``dense_rank``, so every task can cut each beer's rows
+    before the shuffle, and texts that are on no page never move.  Copies are removed from the pages.
     """
-    slim = visible(c["beer_reviews"], LIVE).select("id", "beer_id", "date_created").filter(F.col("beer_id").isNotNull())
-    slim = once_per_key(slim.join(beer_ids.toDF("_beer"), F.col("beer_id") == F.col("_beer"), "left_semi"))
-    page = top_k_per_key(slim, "beer_id", [F.col("date_created").desc_nulls_first(), F.col("id").desc()], limit, offset)
-    page = lookup(page, c["beer_reviews"], "id", {k: k for k in ("rating", "review", "author_id", "date_updated")})
-    return lookup(once_per_key(page), c["users"], "author_id", {"author_name": "display_name"})
+    live = visible(c["beer_reviews"], LIVE).where("beer_id is not null")
+    newest = Window.partitionBy("beer_id").orderBy(F.col("date_created").desc_nulls_first(), F.col("id").desc())
+    page = live.withColumn("rank", F.dense_rank().over(newest)).where(F.col("rank") <= offset + limit)
+    page = page.where(F.col("rank") > offset).withColumn("rank", F.col("rank").cast("long"))
+    page = once_per_key(page.join(beer_ids.toDF("_beer"), F.col("beer_id") == F.col("_beer"), "left_semi"))
+    totals = live.groupBy("beer_id").agg(F.countDistinct("id").alias("total"))
+    return lookup(page.join(totals, "beer_id"), c["users"], "author_id", {"author_name": "display_name"})
 
 
 def beer_review_pages(spark: SparkSession, folder: str, limit=None, offset=None) -> DataFrame:
@@ -154,7 +157,7 @@ def own_review(spark: SparkSession, folder: str) -> DataFrame:
     return hit.select("seq", "id", "rating", "review", "date_created", "deleted_at")
 
 
-def deleted_reviews(spark: SparkSession, folder: str) -> DataFrame:
+def deleted_reviews(spark: SparkSession, folder: str, limit=None, offset=None) -> DataFrame:
     """Soft-deleted reviews, latest deletion first, with names, the beer's stamp and all photos."""
     c = model.load(spark, folder, _REVIEW_TABLES)
     reviews = once_per_key(visible(c["beer_reviews"], "true").select(*REVIEW_COLUMNS, "deleted_at"))
@@ -164,10 +167,10 @@ def deleted_reviews(spark: SparkSession, folder: str) -> DataFrame:
         "id", "author_id", "beer_id", "review", "rating", "date_created", "deleted_at", "author_name",
         "beer_name", "brewery_name", F.col("beer_deleted_at"), "photos",
     )
-    return rank_rows(out, [F.col("deleted_at").desc_nulls_first(), F.col("id").desc()])
+    return listing(out, [F.col("deleted_at").desc_nulls_first(), F.col("id").desc()], limit, offset)
 
 
-def deleted_photos(spark: SparkSession, folder: str) -> DataFrame:
+def deleted_photos(spark: SparkSession, folder: str, limit=None, offset=None) -> DataFrame:
     """Soft-deleted photos, latest deletion first, with the review's rating, text and beer name."""
     c = model.load(spark, folder, ["review_photos", "beer_reviews", "users", "beers"])
     photos = visible(c["review_photos"], "true").select("id", "review_id", "user_id", "photo_url", "position", "deleted_at")
@@ -177,10 +180,10 @@ def deleted_photos(spark: SparkSession, folder: str) -> DataFrame:
     out = lookup(photos, reviews, "review_id", {"rating": "rating", "review": "review", "beer_name": "beer_name"})
     out = lookup(out, c["users"], "user_id", {"user_name": "display_name"})
     out = out.select("id", "review_id", "user_id", "photo_url", "position", "deleted_at", "rating", "review", "user_name", "beer_name")
-    return rank_rows(out, [F.col("deleted_at").desc_nulls_first(), F.col("id").desc()])
+    return listing(out, [F.col("deleted_at").desc_nulls_first(), F.col("id").desc()], limit, offset)
 
 
-def admin_reviews(spark: SparkSession, folder: str, mode: str = LIVE) -> DataFrame:
+def admin_reviews(spark: SparkSession, folder: str, mode: str = LIVE, limit=None, offset=None) -> DataFrame:
     """Admin listing of reviews in a visibility mode, never of deleted beers, newest update first."""
     c = model.load(spark, folder, ["beer_reviews", "beers", "breweries", "users"])
     reviews = once_per_key(visible(c["beer_reviews"], mode))
@@ -189,7 +192,7 @@ def admin_reviews(spark: SparkSession, folder: str, mode: str = LIVE) -> DataFra
         *REVIEW_COLUMNS, "deleted_at", "author_name", "beer_name",
         F.col("beer_brewery_id").alias("brewery_id"), "brewery_name",
     )
-    return rank_rows(out, [F.col("date_updated").desc_nulls_first(), F.col("id").desc()])
+    return listing(out, [F.col("date_updated").desc_nulls_first(), F.col("id").desc()], limit, offset)
 
 
 _PHOTO_JSON = "to_json(struct(id, photo_url, date_updated, position))"

@@ -67,3 +67,12 @@ def test_top_k_per_key_against_brute_force(spark):
             if 2 < i + 1 <= 5:
                 want[(k, i + 1)] = (r.id, len(rows))
     assert got == want
+
+
+def test_listings_read_single_pages(spark, sf001):
+    from taplist.plans import beers, breweries, feeds, reviews
+
+    for job in (beers.beer_catalog, beers.deleted_beers, breweries.global_search, reviews.review_list, feeds.audit_report):
+        whole = [r for r in job(spark, sf001).collect() if 3 < r.rank <= 8]
+        assert job(spark, sf001, limit=5, offset=3).collect() == sorted(whole, key=lambda r: r.rank)
+        assert whole or job is beers.deleted_beers
