@@ -14,7 +14,7 @@ from taplist.llm.common import read, stored
 
 WINDOW = 10
 SHINGLE = 3
-_FILTER_BITS = 22  # the scan's filter is a bitmap of this fixed size, whatever the benchmark's
+_FILTER_BITS = (22, 28)  # least and greatest size of the scan's filter, as powers of two: 0.5 to 32 MiB
 
 # Only 0-9, a-z and everything beyond ASCII belong to words; A-Z count as a-z.
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -62,16 +62,24 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW, shingle: int =
 
 
 def _bitmap(shingles: DataFrame) -> np.ndarray:
-    """A filter over shingle hashes.  Its size is fixed; more shingles only let more candidates through to the join."""
-    places = shingles.select(F.col("shingle").bitwiseAND((1 << _FILTER_BITS) - 1).cast("int").alias("place")).distinct().toPandas()
-    bits = np.zeros(1 << _FILTER_BITS, np.uint8)
-    bits[places["place"].to_numpy(dtype=np.int64)] = 1
-    return np.packbits(bits)
+    """A filter over shingle hashes, with at least sixteen bits for each shingle until it has its greatest size.
+
+    From then on, more shingles only let more candidates through to the join.  Tasks put the filter together in parts.
+    """
+    least, greatest = _FILTER_BITS
+    bits = min(max((16 * shingles.count()).bit_length(), least), greatest)
+    place = F.col("shingle").bitwiseAND((1 << bits) - 1) + 1  # the bitmap functions count from one
+    parts = shingles.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bitmap = np.zeros((1 << bits) // 8, np.uint8)
+    for part in parts.collect():
+        held = np.frombuffer(part["bits"], np.uint8)
+        bitmap[(part["part"] - 1) * len(held) :][: len(held)] = held
+    return bitmap
 
 
 def _passes(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = (hashes & np.uint64((1 << _FILTER_BITS) - 1)).astype(np.int64)
-    return np.flatnonzero(bitmap[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1)
+    place = (hashes & np.uint64(8 * len(bitmap) - 1)).astype(np.int64)
+    return np.flatnonzero(bitmap[place >> 3] >> (place & 7).astype(np.uint8) & 1)
 
 
 def _frequencies(texts: DataFrame, shingles: DataFrame, sizes: list[int]) -> DataFrame:

@@ -16,7 +16,7 @@ BUDGET = 1.5  # words of the mix for each word of the corpus
 REPEATS = 2  # a source is read this many times at most
 # How strongly the sources of each weight are drawn from the start to the end of training, at even steps.
 SCHEDULES = ((1.5, 1.0, 0.5), (1.0, 1.0, 1.0), (0.5, 1.0, 1.5))
-_BUCKET_BITS = 10
+_BUCKET_ROWS = 4096  # documents of all sources for each bucket of the order
 
 
 def word_count(text: Column) -> Column:
@@ -78,12 +78,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, budget: float
     ``positions``: when in training each copy is due, from 0 to 1.  Null texts have no
     words, null is a source of its own, and repeated rows are separate documents.
 
-    The order is cut into buckets by hash, so a source that holds most of the
-    corpus still spreads over many tasks.
+    The order is cut into buckets by hash, the more the larger the corpus. So a source that holds most of the
+    corpus still spreads over many tasks, and no bucket grows with it.
     """
+    bits = max(4, (docs.count() // _BUCKET_ROWS).bit_length())
     rows = docs.select(F.struct("*").alias("row"), docs["doc_id"].alias("_id"), docs["source"].alias("source"), word_count(docs["text"]).alias("size"))
     order = F.xxhash64("_id", F.lit("mix"))
-    rows = rows.withColumn("place", order).withColumn("bucket", F.shiftrightunsigned("place", 64 - _BUCKET_BITS))
+    rows = rows.withColumn("place", order).withColumn("bucket", F.shiftrightunsigned("place", 64 - bits))
     buckets = stored(rows.groupBy("source", "bucket").agg(F.sum("size").alias("words")), "source-buckets")
     targets = stored(source_targets(buckets.groupBy("source").agg(F.sum("words").alias("source_size")), weights, budget, repeats), "targets")
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)

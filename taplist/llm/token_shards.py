@@ -17,6 +17,7 @@ from taplist.llm.common import read, stored
 from taplist.session import scratch_dir
 
 STRIDE = 4096  # sequences per shard
+_MOST_TASKS = 20_000  # beyond as many shards, a task writes several that follow each other
 RANKS = "byte_bpe_50k.tiktoken"
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _MEMO = 250_000  # words whose tokens a worker remembers
@@ -123,6 +124,7 @@ def write_shards(docs: DataFrame, folder: str, ranks: bytes, key: int = 1, strid
     texts, total = _slots(docs.select("doc_id", F.col(text_col).alias("text")), key)
     kind = docs.schema["doc_id"].dataType.simpleString()
     shards = max(1, -(-total // stride))
+    run = -(-shards // _MOST_TASKS)  # shards per task
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
@@ -158,7 +160,7 @@ def write_shards(docs: DataFrame, folder: str, ranks: bytes, key: int = 1, strid
 
     fs_store, fs_root = fs.FileSystem.from_uri(folder)
     fs_store.create_dir(fs_root, recursive=True)
-    dealt = texts.repartitionById(shards, (F.col("slot") / stride).cast("int")).sortWithinPartitions("slot")
+    dealt = texts.repartitionById(-(-shards // run), (F.col("slot") / (stride * run)).cast("int")).sortWithinPartitions("slot")
     written = stored(dealt.mapInArrow(write, f"doc_id {kind}, slot long, shard long, start long, n_tokens long"), "shard-index")
     seen = written.agg(F.count("*").alias("n"), F.sum("slot").alias("sum")).first()
     if seen["n"] != total or (seen["sum"] or 0) != total * (total - 1) // 2:

@@ -7,7 +7,7 @@ import re
 import pytest
 import xxhash
 
-from taplist.llm import archives, chat, decontamination, secrets, simhash, token_shards
+from taplist.llm import archives, chat, decontamination, mixing, secrets, simhash, token_shards
 
 BLANK = "[^\x20\x09-\x0d]+"
 
@@ -39,7 +39,9 @@ def test_fingerprints_and_links(spark):
     assert [(got[i].fingerprint, got[i].component_id) for i in range(len(docs))] == [(f"{p:016x}", c) for p, c in zip(prints, component)]
 
 
-def test_contaminated_words(spark):
+@pytest.mark.parametrize("filter_bits", [(22, 28), (15, 15)])
+def test_contaminated_words(spark, monkeypatch, filter_bits):
+    monkeypatch.setattr(decontamination, "_FILTER_BITS", filter_bits)
     pieces = ["one ", "Two ", "three-", "é,", "5 ", "six\n"]
     items, docs = texts(2, pieces, 25, 14), texts(3, pieces, 40, 300)
 
@@ -106,7 +108,18 @@ def test_archived_payloads_in_chunks(spark, scratch, chunk_bytes):
     assert payload == want
 
 
-def test_every_slot_reads_back(spark, scratch):
+def test_mix_does_not_depend_on_the_number_of_buckets(spark, monkeypatch):
+    rows = [(i % 90, t, ("a", "a", "b", None)[i % 4]) for i, t in enumerate(texts(8, ["one ", "two\n"], 100, 40))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = lambda: sorted((str(r) for r in mixing.mix_sources(docs).collect()))
+    few = mixed()
+    monkeypatch.setattr(mixing, "_BUCKET_ROWS", 1)
+    assert mixed() == few
+
+
+@pytest.mark.parametrize("most_tasks", [3, 20_000])
+def test_every_slot_reads_back(spark, scratch, monkeypatch, most_tasks):
+    monkeypatch.setattr(token_shards, "_MOST_TASKS", most_tasks)
     docs = texts(7, ["word ", "é", "\n\n", "42 ", "汉"], 50, 30)
     docs[5] = "long " * 20_000
     table(spark, docs).write.parquet(f"{scratch}/documents.parquet")
