@@ -17,6 +17,7 @@ REPEATS = 2  # a source is read this many times at most
 # How strongly the sources of each weight are drawn from the start to the end of training, at even steps.
 SCHEDULES = ((1.5, 1.0, 0.5), (1.0, 1.0, 1.0), (0.5, 1.0, 1.5))
 _BUCKET_ROWS = 4096  # documents of all sources for each bucket of the order
+_LEAST_BITS = 10  # small corpora have this many buckets too, as a power of two, so that all tasks get some
 
 
 def word_count(text: Column) -> Column:
@@ -81,7 +82,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, budget: float
     The order is cut into buckets by hash, the more the larger the corpus. So a source that holds most of the
     corpus still spreads over many tasks, and no bucket grows with it.
     """
-    bits = max(4, (docs.count() // _BUCKET_ROWS).bit_length())
+    bits = max(_LEAST_BITS, (docs.count() // _BUCKET_ROWS).bit_length())
     rows = docs.select(F.struct("*").alias("row"), docs["doc_id"].alias("_id"), docs["source"].alias("source"), word_count(docs["text"]).alias("size"))
     order = F.xxhash64("_id", F.lit("mix"))
     rows = rows.withColumn("place", order).withColumn("bucket", F.shiftrightunsigned("place", 64 - bits))

@@ -112,9 +112,11 @@ def test_mix_does_not_depend_on_the_number_of_buckets(spark, monkeypatch):
     rows = [(i % 90, t, ("a", "a", "b", None)[i % 4]) for i, t in enumerate(texts(8, ["one ", "two\n"], 100, 40))]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     mixed = lambda: sorted((str(r) for r in mixing.mix_sources(docs).collect()))
-    few = mixed()
-    monkeypatch.setattr(mixing, "_BUCKET_ROWS", 1)
-    assert mixed() == few
+    usual = mixed()
+    monkeypatch.setattr(mixing, "_LEAST_BITS", 1)
+    assert mixed() == usual
+    monkeypatch.setattr(mixing, "_BUCKET_ROWS", 8)
+    assert mixed() == usual
 
 
 @pytest.mark.parametrize("most_tasks", [3, 20_000])
