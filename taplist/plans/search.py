@@ -12,7 +12,7 @@ from taplist.functions.expressions import search_text_decimal
 from taplist.operators.paging import rank_rows
 from taplist.operators.relational import once_per_key
 from taplist.plans.breweries import brewery_search_columns
-from taplist.session import scratch_dir
+from taplist.session import scratch_dir, stored
 
 PIECE_LENGTH = 3
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75  # how soon repeats of a word stop counting, and how much long texts are marked down
@@ -58,6 +58,9 @@ def keyword_matches(rows: DataFrame, queries: DataFrame) -> DataFrame:
     Rows are indexed by the short pieces of their texts.  Each search meets only the rows that hold
     its rarest piece, and these are then compared exactly.  Searches without a single plain character have no
     piece and are compared with all rows; of such searches, all but a few find nearly all rows anyway.
+
+    A row has hundreds of pieces, so they are cut down to those that searches name where the rows are scanned, and never broadcast:
+    a semi join can only send its other side.
     """
     held = F.array_distinct(F.concat(F.flatten(F.transform("fields", _pieces)), F.array(F.lit(""))))
     texts = rows.select("type", "id", F.explode(held).alias("piece"))
@@ -65,12 +68,17 @@ def keyword_matches(rows: DataFrame, queries: DataFrame) -> DataFrame:
     longest = F.flatten(F.transform(plain, _pieces))
     best = F.filter(longest, lambda p: F.length(p) == F.array_max(F.transform(longest, F.length)))
     wanted = queries.select("query", F.explode(F.when(F.size(longest) > 0, F.array_distinct(best)).otherwise(F.array(F.lit("")))).alias("piece"))
-    sizes = texts.join(wanted.select("piece").distinct(), "piece").groupBy("piece").agg(F.count("*").alias("rows"))
+    wanted = stored(wanted, "search-pieces")
+    sizes = texts.join(wanted.select("piece").distinct(), "piece", "left_semi").groupBy("piece").agg(F.count("*").alias("rows"))
     rarest = wanted.join(sizes, "piece", "left").groupBy("query").agg(F.min(F.struct(F.coalesce("rows", F.lit(0)).alias("rows"), "piece")).alias("rarest"))
-    candidates = rarest.select("query", F.col("rarest.piece").alias("piece")).join(texts, "piece").join(rows, ["type", "id"])
-    pattern = F.concat(F.lit("%"), F.replace(F.lower("query"), F.lit("\\"), F.lit("\\\\")), F.lit("%"))
-    found = candidates.withColumn("pattern", pattern).where(F.exists("fields", lambda field: F.like(field, F.col("pattern"))))
-    return found.select("query", "type", "id", "name")
+    rarest = stored(rarest.select("query", F.col("rarest.piece").alias("piece")), "rarest-pieces")
+    holders = stored(texts.join(rarest.select("piece").distinct(), "piece", "left_semi"), "piece-holders")
+    candidates = holders.join(rarest, "piece").join(rows, ["type", "id"])
+    text = F.lower("query")
+    pattern = F.concat(F.lit("%"), F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("%"))
+    candidates = candidates.withColumns({"text": text, "pattern": F.when(text.rlike("[%_]"), pattern)})
+    holds = F.exists("fields", lambda field: F.when(F.col("pattern").isNull(), F.contains(field, F.col("text"))).otherwise(F.like(field, F.col("pattern"))))
+    return candidates.where(holds).select("query", "type", "id", "name")
 
 
 def answer_keyword_searches(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,6 +30,13 @@ def test_each_keyword_search_finds_what_a_single_one_finds(spark, scratch):
         assert [r.rank for r in own] == list(range(1, len(own) + 1)) and own == sorted(own, key=lambda r: (r.name, r.id, r.type))
 
 
+def test_the_pieces_of_all_texts_are_never_broadcast(spark):
+    c = catalog(spark, api_requests=asked("/search?q=pale"))
+    found = search.keyword_matches(search.searched_rows(c["breweries"], c["beers"]), search.searches(c["api_requests"]))
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [r.id for r in found.collect()] == [BEER]
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_full_text_search_matches_sql(spark, request, folder):
     path = request.getfixturevalue(folder)
