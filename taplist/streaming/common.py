@@ -27,6 +27,19 @@ def run_to_end(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def write_dated_batch(rows: DataFrame, target: str, day_col: str, key: str, batch_id: int) -> None:
+    """``write_batch_partitions`` for many days: each task writes few of them, so a day gets few files.
+
+    Rows are dealt out in ranges of day and ``key``, so that a busy day is shared by several tasks.
+    The ranges need a look at the rows first, hence the batch is kept for the second pass.
+    """
+    rows = rows.persist()
+    try:
+        write_batch_partitions(rows.repartitionByRange(day_col, key), target, day_col, batch_id)
+    finally:
+        rows.unpersist()
+
+
 def write_batch_partitions(rows: DataFrame, target: str, part_col: str, batch_id: int) -> None:
     """Write one micro-batch under ``{part_col}=.../batch_id=...`` folders, replacing only those.
 

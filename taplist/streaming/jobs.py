@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from taplist.functions.expressions import mean_2dp
 from taplist.plans.requests import QUOTA_LIMIT, QUOTA_WINDOW_SECONDS, log_lines
-from taplist.streaming.common import paths, run_to_end, scratch, table_stream, write_batch_partitions
+from taplist.streaming.common import paths, run_to_end, scratch, table_stream, write_dated_batch
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -27,7 +27,7 @@ def start_request_log(spark: SparkSession, source: str, target: str, checkpoint:
     day = F.date_from_unix_date(F.floor(F.unix_micros("started_at") / F.lit(MICROS_PER_DAY)).cast("int"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partitions(log_lines(batch).withColumn("log_date", day), target, "log_date", batch_id)
+        write_dated_batch(log_lines(batch).withColumn("log_date", day), target, "log_date", "request_id", batch_id)
 
     stream = table_stream(spark, source, "api_requests", max_files)
     unique = stream.withWatermark("started_at", lateness).dropDuplicatesWithinWatermark(["request_id"])
@@ -102,7 +102,7 @@ def start_activity_ingest(spark: SparkSession, source: str, target: str, checkpo
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.drop("_event").withColumn("created_date", F.to_date("created_at"))
-        write_batch_partitions(rows, target, "created_date", batch_id)
+        write_dated_batch(rows, target, "created_date", "id", batch_id)
 
     stream = table_stream(spark, source, "activity_log", max_files)
     event = F.to_utc_timestamp(F.col("created_at").cast("timestamp"), "UTC")

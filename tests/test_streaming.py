@@ -103,3 +103,14 @@ def test_streams_read_tables_kept_as_folders_of_part_files(spark, sf001, scratch
     folder = f"{scratch}/parts"
     spark.read.parquet(f"{sf001}/api_requests.parquet").repartition(3).write.parquet(f"{folder}/api_requests.parquet")
     assert jobs.request_log_stream(spark, folder).count() == jobs.request_log_stream(spark, sf001).count() > 0
+
+
+def test_audit_ingest_writes_few_files_a_day(spark, scratch):
+    rows = spark.range(2000).selectExpr("cast(id as string) id", "timestamp_ntz'2024-01-01 05:00:00' + make_dt_interval(cast(id % 50 as int)) created_at", "'beer_created' action")
+    for field in model.schema_of("activity_log").fields:
+        if field.name not in rows.columns:
+            rows = rows.withColumn(field.name, F.lit(None).cast(field.dataType))
+    rows.write.parquet(f"{scratch}/activity_log.parquet")
+    jobs.start_activity_ingest(spark, scratch, f"{scratch}/out", f"{scratch}/checkpoint")
+    got = jobs.read_activity(spark, f"{scratch}/out")
+    assert got.count() == 2000 and len(got.inputFiles()) <= 50 + 4  # a day is shared only where the ranges of the four tasks meet
