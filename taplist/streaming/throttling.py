@@ -15,45 +15,66 @@ from taplist.plans.requests import QUOTA_LIMIT, QUOTA_WINDOW_SECONDS
 from taplist.streaming.common import paths, run_to_end, scratch, table_stream, write_batch_partitions
 
 
-def next_windows(opened: int | None, counted: int, times: np.ndarray, span: int) -> list[tuple[int, int]]:
-    """Starts and sizes of the windows that sorted ``times`` fall into, beginning with the open one if there is any."""
-    windows = [] if opened is None else [(opened, counted)]
-    at = 0
-    while at < len(times):
-        if windows and times[at] < windows[-1][0] + span:
-            start, size = windows.pop()
-        else:
-            start, size = int(times[at]), 0
-        end = int(np.searchsorted(times, start + span))
-        windows.append((start, size + end - at))
-        at = end
-    return windows
+CLIENT_GROUPS = 1000  # clients are handled in so many groups, as a call of Python for each client would take most of the time
+
+
+def next_windows(clients: np.ndarray, times: np.ndarray, counts: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """First rows and sizes of the windows of all clients; rows are sorted by client and time, and each stands for ``counts`` requests.
+
+    A request opens a window in any case if the client sent none for the length of a window.  From all these
+    requests on, windows are followed side by side.
+    """
+    gaps = np.minimum(np.diff(times, prepend=times[:1]), span)
+    gaps[1:][clients[1:] != clients[:-1]] = span
+    gaps[0] = span
+    passed = np.cumsum(gaps)  # time, with longer pauses and changes of client cut to one window's length
+    after = np.searchsorted(passed, passed + span)
+    opens = np.append(gaps == span, True)
+    at = np.flatnonzero(opens[:-1])
+    starts = []
+    while len(at):
+        starts.append(at)
+        at = after[at]
+        at = at[~opens[at]]
+    starts = np.sort(np.concatenate(starts))
+    return starts, np.add.reduceat(counts, starts)
 
 
 def _keep_windows(window_seconds: int):
     span = window_seconds * 1_000_000
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Counts a client's new requests.
+        """Counts the new requests of a group of clients.
 
-        The state is the window that was open when the watermark last passed (no request
-        before it can still come) and the times since, which late requests may regroup.
+        The state has, per client, the window that was open when the watermark last passed (no request
+        before it can still come) as one row with its count, and the times since, which late requests may regroup.
         """
         watermark = state.getCurrentWatermarkMs() * 1000
-        opened, counted, waiting = state.get if state.exists else (None, 0, b"")
-        times = np.frombuffer(waiting, np.int64)
-        if state.hasTimedOut:  # long idle: the next request opens a new window in any case
-            state.remove()
-            return
-        times = np.sort(np.concatenate([times, *(batch["t"].to_numpy(np.int64) for batch in batches)]))
-        windows = next_windows(opened, counted, times, span)
-        first = windows[0][0]
-        yield pd.DataFrame({"client": key[0], "start": [w[0] for w in windows], "requests": [w[1] for w in windows], "since": first})
-        settled = int(np.searchsorted(times, watermark))
-        if settled:
-            opened, counted = next_windows(opened, counted, times[:settled], span)[-1]
-        state.update((opened, counted, times[settled:].tobytes()))
-        state.setTimeoutTimestamp(max(windows[-1][0] + 2 * span, watermark + 1000) // 1000 + 1)
+        kept = pd.DataFrame(dict(zip(("client", "t", "n"), state.get if state.exists else ([], [], []))))
+        new = pd.concat([batch[["client", "t"]] for batch in batches]).assign(n=1)
+        rows = pd.concat([kept, new]) if len(kept) else new
+        codes, names = pd.factorize(rows["client"], use_na_sentinel=False)
+        times, counts = rows["t"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
+        seen = np.zeros(len(names), bool)
+        seen[codes[len(kept):]] = True
+        order = np.lexsort((times, codes))
+        codes, times, counts = codes[order], times[order], counts[order]
+
+        starts, sizes = next_windows(codes, times, counts, span)
+        windows = pd.DataFrame({"code": codes[starts], "start": times[starts], "requests": sizes})
+        windows["since"] = windows.groupby("code")["start"].transform("first")
+        windows = windows[seen[windows["code"]]]
+        yield windows.assign(client=names[windows["code"]])[["client", "start", "requests", "since"]]
+
+        settled = times < watermark
+        if settled.any():
+            old = codes[settled], times[settled], counts[settled]
+            starts, sizes = next_windows(*old, span)
+            last = np.append(old[0][starts][1:] != old[0][starts][:-1], True) & (old[1][starts] + span > watermark)  # later requests open new windows after the others
+            codes = np.concatenate([old[0][starts][last], codes[~settled]])
+            times = np.concatenate([old[1][starts][last], times[~settled]])
+            counts = np.concatenate([sizes[last], counts[~settled]])
+        state.update((names[codes].tolist(), times.tolist(), counts.tolist()))
 
     return update
 
@@ -63,15 +84,15 @@ def start_throttling(spark: SparkSession, source: str, target: str, checkpoint:
     """Count each client's requests in windows that open at its first request after the last window's end.
 
     A request counts once, however often it is delivered, if it comes at most
-    ``lateness`` after newer ones.  A client's state holds the times within that lateness only.  Each
+    ``lateness`` after newer ones.  The state holds the times within that lateness only.  Each
     micro-batch writes the windows of the clients it saw, from the first that could still change.
     """
     stream = table_stream(spark, source, "api_requests", max_files)
     unique = stream.withWatermark("started_at", lateness).dropDuplicatesWithinWatermark(["request_id"])
     times = unique.select(client_of("ip").alias("client"), F.unix_micros("started_at").alias("t"), "started_at")
-    windows = times.groupBy("client").applyInPandasWithState(
-        _keep_windows(window_seconds), "client string, start long, requests long, since long", "opened long, counted long, waiting binary",
-        "append", GroupStateTimeout.EventTimeTimeout)
+    windows = times.withColumn("clients", F.pmod(F.xxhash64("client"), F.lit(CLIENT_GROUPS))).groupBy("clients").applyInPandasWithState(
+        _keep_windows(window_seconds), "client string, start long, requests long, since long", "client array<string>, t array<long>, n array<long>",
+        "append", GroupStateTimeout.NoTimeout)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch_partitions(batch.withColumn("kind", F.lit("windows")), target, "kind", batch_id)

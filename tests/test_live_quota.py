@@ -2,6 +2,7 @@ import datetime as dt
 import ipaddress
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from taplist.functions.expressions import client_of
@@ -69,3 +70,16 @@ def test_a_batch_writes_only_the_newest_version_of_a_review(spark, scratch):
     corrections.start_rating_corrections(spark, f"{scratch}/versions", f"{scratch}/out", f"{scratch}/checkpoint")
     written = spark.read.parquet(f"{scratch}/out").select("id", "version", "beer_id", "rating").collect()
     assert sorted(map(tuple, written)) == [("a", 2, "y", 1), ("b", 2, None, 2)]
+
+
+def test_windows_of_many_clients_are_found_at_once():
+    rng = random.Random(4)
+    rows = sorted((client, rng.randint(0, 900)) for client in range(40) for _ in range(rng.randint(1, 60)))
+    want, open_ = {}, {}
+    for client, second in rows:
+        if client not in open_ or second >= open_[client] + 60:
+            open_[client] = second
+        want[client, open_[client]] = want.get((client, open_[client]), 0) + 1
+    clients, times = np.array(rows).T
+    starts, sizes = throttling.next_windows(clients, times, np.ones(len(rows), np.int64), 60)
+    assert dict(zip(zip(clients[starts].tolist(), times[starts].tolist()), sizes.tolist())) == want and len(starts) == len(want)
