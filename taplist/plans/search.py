@@ -112,30 +112,40 @@ def searchable_documents(breweries: DataFrame, beers: DataFrame, reviews: DataFr
 
 
 def write_term_index(documents: DataFrame, target: str) -> None:
-    """Write two tables under ``target``: ``postings`` (one row per word and document, sorted by word) and ``totals``."""
-    sized = documents.withColumn("size", F.size("terms").cast("long"))
+    """Write two tables under ``target``: ``postings`` (one row per word and document, sorted by word in each file) and ``totals``.
+
+    Repeats are counted within each document, where equal words stand together once sorted, so no posting is shuffled.
+    """
+    sized = documents.select("table_name", "id", F.size("terms").cast("long").alias("size"), F.array_sort("terms").alias("words"))
     sized.agg(F.count("*").alias("documents"), F.avg("size").alias("mean_size")).write.parquet(f"{target}/totals")
-    words = sized.select("table_name", "id", "size", F.explode("terms").alias("term")).groupBy("term", "table_name", "id", "size").agg(F.count("*").alias("times"))
-    words.sort("term").write.parquet(f"{target}/postings")
+    word = lambda i: F.get("words", i)
+    firsts = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: (i == 0) | (word(i) != word(i - 1)))
+    counted = F.transform("firsts", lambda i, k: F.struct(word(i).alias("term"), (F.coalesce(F.get("firsts", k + 1), F.size("words")) - i).cast("long").alias("times")))
+    words = sized.where("size > 0").withColumn("firsts", firsts).select("table_name", "id", "size", F.explode(counted).alias("word"))
+    words.select("word.term", "table_name", "id", "size", "word.times").sortWithinPartitions("term").write.parquet(f"{target}/postings")
 
 
 def relevant_documents(spark: SparkSession, index: str, queries: DataFrame, most: int = MOST_RELEVANT) -> DataFrame:
     """The ``most`` most relevant documents that hold every word of a query.
 
     Rare words weigh more, and repeats in short texts more than in long ones.
-    Only the index entries of words that a query names are read into the join.
+    The searched words are stored first: the planner then knows that they are few and sends them to the index, not the index to them.
     """
     wanted = queries.select("query", F.array_distinct(terms(F.col("query"))).alias("terms")).where(F.size("terms") > 0)
-    wanted = wanted.select("query", F.size("terms").alias("needed"), F.explode("terms").alias("term"))
-    postings = spark.read.parquet(f"{index}/postings").join(wanted.select("term").distinct(), "term", "left_semi")
-    holders = postings.groupBy("term").agg(F.count("*").alias("n"))
+    wanted = stored(wanted.select("query", F.size("terms").alias("needed"), F.explode("terms").alias("term")), "searched-words")
+    postings = spark.read.parquet(f"{index}/postings")
+    holders = postings.join(wanted.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n"))
+    wanted = stored(wanted.join(holders, "term"), "word-holders")
     totals = spark.read.parquet(f"{index}/totals").first()
-    weighed = postings.join(holders, "term")
     rarity = F.log(1 + (F.lit(totals["documents"]) - F.col("n") + 0.5) / (F.col("n") + 0.5))
     size = 1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("size") / F.lit(totals["mean_size"] or 1.0)
     share = rarity * (SATURATION + 1) * F.col("times") / (F.col("times") + SATURATION * size)
-    scored = weighed.select("term", "table_name", "id", share.alias("share")).join(wanted, "term").groupBy("query", "needed", "table_name", "id").agg(
-        F.count("*").alias("held"), F.sum("share").alias("score")).where("held = needed")
+
+    def shares(words: DataFrame) -> DataFrame:
+        return postings.join(words, "term").select("query", "needed", "table_name", "id", share.alias("score"))
+
+    several = shares(wanted.where("needed > 1")).groupBy("query", "needed", "table_name", "id").agg(F.count("*").alias("held"), F.sum("score").alias("score"))
+    scored = shares(wanted.where("needed = 1")).drop("needed").unionByName(several.where("held = needed").drop("needed", "held"))  # one word needs no sum
     scored = scored.withColumn("score", F.round("score", 6))
     order = Window.partitionBy("query").orderBy(F.desc("score"), "table_name", "id")
     ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)

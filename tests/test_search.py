@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from taplist.plans import breweries, search
 from tests.builders import BEER, catalog, uid, write_folder
@@ -50,3 +51,13 @@ def test_full_text_search_needs_every_word_and_ignores_case(spark, scratch):
     assert [(r.query, r.rank, r.table_name) for r in rows if r.query != "pale"] == [("CRISP nice", 1, "beer_reviews")]
     assert [r.id for r in rows if r.query == "pale"] == [BEER]
     assert {"term", "id", "times"} <= set(spark.read.parquet(f"{index}/postings").columns)
+
+
+def test_the_index_keeps_all_words_of_a_document_in_one_file(spark, scratch):
+    documents = spark.range(60).selectExpr("'beers' table_name", "cast(id as string) id", "flatten(array_repeat(array('b', 'a', 'b', 'c'), cast(id % 3 as int))) terms").repartition(3)
+    search.write_term_index(documents, scratch)
+    postings = spark.read.parquet(f"{scratch}/postings")
+    files = postings.withColumn("file", F.input_file_name()).groupBy("id").agg(F.countDistinct("file").alias("files"))
+    assert len(postings.inputFiles()) == 3 and files.where("files > 1").isEmpty()
+    got = {tuple(r) for r in postings.where("id in ('0', '4', '5')").select("id", "size", "term", "times").collect()}
+    assert got == {("4", 4, "a", 1), ("4", 4, "b", 2), ("4", 4, "c", 1), ("5", 8, "a", 2), ("5", 8, "b", 4), ("5", 8, "c", 2)}
