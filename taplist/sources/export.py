@@ -22,32 +22,32 @@ def beer_documents(c: model.Catalog, per_document: int = REVIEWS_PER_DOCUMENT) -
 
     Reviews are spread over a beer's parts by a hash of their id, so the
     grouping key (beer, part) splits a heavily reviewed beer into parts of
-    about ``per_document`` reviews each.
+    about ``per_document`` reviews each.  Each review's part and author are looked up by ids alone;
+    its text is shuffled only twice, to meet them and its photos, and to join the document.
     """
     beers = beer_rows(visible(c["beers"], LIVE), c["breweries"], c["users"]).select(
         "id", "name", "brewery_id", "brewery_name", "description", "style", "ibu", "abv", "color", "cover_image",
         "author_id", "author_name", "date_created", "date_updated",
     )
-    reviews = once_per_key(visible(c["beer_reviews"], LIVE)).filter(F.col("beer_id").isNotNull())
-    reviews = reviews.join(beers.select(F.col("id").alias("_live")), F.col("beer_id") == F.col("_live"), "left_semi")
-    counts = reviews.groupBy(F.col("beer_id").alias("_cb")).agg(F.count(F.lit(1)).alias("live_reviews"))
-    reviews = reviews.join(counts, F.col("beer_id") == F.col("_cb"))
-    parts = F.greatest(F.lit(1), F.ceil(F.col("live_reviews") / F.lit(per_document)))
-    reviews = reviews.withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int"))
-    reviews = lookup(reviews, c["users"], "author_id", {"author_name": "display_name"})
+    live = visible(c["beer_reviews"], LIVE).filter(F.col("beer_id").isNotNull())
+    ids = once_per_key(live.select("id", "beer_id", "author_id"))
+    counts = ids.groupBy(F.col("beer_id").alias("_cb")).agg(F.count(F.lit(1)).alias("live_reviews"))
+    counts = counts.withColumn("parts", F.ceil(F.col("live_reviews") / F.lit(per_document)))
+    places = ids.join(visible(c["beers"], LIVE).select(F.col("id").alias("_live")), F.col("beer_id") == F.col("_live"), "left_semi")
+    places = places.join(counts, F.col("beer_id") == F.col("_cb")).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    places = lookup(places, c["users"], "author_id", {"author_name": "display_name"}).select(F.col("id").alias("_review"), "part", "author_name")
+    reviews = once_per_key(live).join(places, F.col("id") == F.col("_review"))
     reviews = with_photos(reviews, nest_photos(visible(c["review_photos"], LIVE), order="position"))
     element = F.struct(
         F.col("date_created").alias("k1"), F.col("id").alias("k2"),
         F.struct("id", "author_id", "author_name", "rating", "review", "date_created", "date_updated", "photos").alias("r"),
     )
-    nested = reviews.groupBy("beer_id", "part").agg(
-        F.transform(F.reverse(F.array_sort(F.collect_list(element))), lambda e: e["r"]).alias("reviews"),
-        F.first("live_reviews").alias("live_reviews"),
-    )
-    docs = beers.join(nested, F.col("id") == F.col("beer_id"), "left").drop("beer_id")
-    return docs.withColumn("part", F.coalesce(F.col("part"), F.lit(0))).withColumn(
-        "live_reviews", F.coalesce(F.col("live_reviews"), F.lit(0)).cast("long")
-    ).withColumn("reviews", F.coalesce(F.col("reviews"), F.array()))
+    nested = reviews.groupBy(F.col("beer_id").alias("_nb"), F.col("part").alias("_np")).agg(
+        F.transform(F.reverse(F.array_sort(F.collect_list(element))), lambda e: e["r"]).alias("reviews"))
+    docs = beers.join(counts, F.col("id") == F.col("_cb"), "left").withColumn("live_reviews", F.coalesce(F.col("live_reviews"), F.lit(0)).cast("long"))
+    docs = docs.withColumn("part", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("parts") - 1, F.lit(0)).cast("int"))))
+    docs = docs.join(nested, (F.col("id") == F.col("_nb")) & (F.col("part") == F.col("_np")), "left").where("live_reviews = 0 or _nb is not null")
+    return docs.select(*beers.columns, "part", F.coalesce(F.col("reviews"), F.array()).alias("reviews"), "live_reviews")
 
 
 TIMES = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"

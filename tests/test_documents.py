@@ -54,3 +54,13 @@ def test_audit_rows_for_applied_changes(spark):
     assert set(rows) == {"beer_soft_deleted", "favorite_created"}
     assert rows["beer_soft_deleted"].user_id == ALICE and rows["beer_soft_deleted"].entity_id == BEER
     assert len(audit.ACTIONS) == 21 and len(set(audit.ACTIONS.values())) == 19
+
+
+def test_texts_of_reviews_are_shuffled_only_to_drop_copies_and_to_nest(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = spark._jvm.PythonSQLUtils.explainString(export.beer_documents(catalog(spark))._jdf.queryExecution(), "formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffled = [part for part in plan.split("\n\n") if ") Exchange" in part]
+    assert len(shuffled) > 5 and not any(" review#" in part for part in shuffled)  # both steps shuffle partial results
