@@ -64,3 +64,8 @@ def test_texts_of_reviews_are_shuffled_only_to_drop_copies_and_to_nest(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     shuffled = [part for part in plan.split("\n\n") if ") Exchange" in part]
     assert len(shuffled) > 5 and not any(" review#" in part for part in shuffled)  # both steps shuffle partial results
+
+
+def test_the_demo_is_generated_once(spark, sf001):
+    report = generate.generate_demo_catalog(spark, sf001)
+    assert "Range (" not in report._jdf.queryExecution().executedPlan().toString()
