@@ -15,7 +15,8 @@ from taplist.plans import changes as C
 from taplist.plans import lifecycle as L
 from taplist.plans.batch import CHECKED, ChangeResult, publish_result, run_time, with_checked_changes
 from taplist.plans.layers import change_layers
-from taplist.session import checkpointed
+from taplist.plans.reach import reachable
+from taplist.session import stored
 
 # The audit action logged for each (operation, table) that succeeds: the 19
 # action names of the catalogue's audit trail.
@@ -128,7 +129,7 @@ def _present(changes: DataFrame) -> list[tuple]:
 def _deltas(kind, c: model.Catalog, now) -> tuple[DataFrame, dict[str, tuple[DataFrame | None, DataFrame | None]]]:
     """What one kind of change does: its outcomes, and per table the ids that it replaces or removes and its new rows."""
     result = kind[2](c, now)
-    done = result.outcomes.select("seq", "status", *(["id"] if "id" in result.outcomes.columns else [])).transform(checkpointed)
+    done = result.outcomes.select("seq", "status", *(["id"] if "id" in result.outcomes.columns else [])).transform(stored, "changes")
     deltas = {}
     if done.where("status = 'applied'").isEmpty():
         return done, deltas
@@ -137,38 +138,34 @@ def _deltas(kind, c: model.Catalog, now) -> tuple[DataFrame, dict[str, tuple[Dat
             continue
         added, removed, touched = (result.tables.get(f"_{what}_{name}") for what in ("added", "removed", "touched"))
         gone = [df.toDF("id") for df in (removed, touched) if df is not None]
-        gone = reduce(DataFrame.unionByName, gone).distinct().transform(checkpointed) if gone else None
+        gone = reduce(DataFrame.unionByName, gone).distinct().transform(stored, "changes") if gone else None
         fresh = [added] if added is not None else []
         if touched is not None:
             fresh.append(table.join(touched.toDF("_touched").distinct(), F.col("id") == F.col("_touched"), "left_semi"))
-        deltas[name] = gone, reduce(DataFrame.unionByName, fresh).transform(checkpointed) if fresh else None
+        deltas[name] = gone, reduce(DataFrame.unionByName, fresh).transform(stored, "changes") if fresh else None
     return done, deltas
 
 
-class _Table:
-    """A table under change: the rows it began with, the ids replaced or removed since, and the rows that stand in for them.
+def _after(table: DataFrame, deltas: list[tuple[DataFrame | None, DataFrame | None]]) -> DataFrame:
+    """The table after one layer's changes."""
+    gone, fresh = ([part for part in parts if part is not None] for parts in zip(*deltas))
+    if gone:
+        table = table.join(reduce(DataFrame.unionByName, gone).toDF("_gone"), F.col("id") == F.col("_gone"), "left_anti")
+    return reduce(DataFrame.unionByName, fresh, table)
 
-    However many layers are applied, reading it takes one anti join and one union.
-    """
-
-    def __init__(self, base: DataFrame):
-        self.base, self.gone, self.fresh = base, None, None
 
-    def change(self, deltas: list[tuple[DataFrame | None, DataFrame | None]]) -> None:
-        gone = [ids for ids, _ in deltas if ids is not None]
-        fresh = [rows for _, rows in deltas if rows is not None]
-        if gone:
-            ids = reduce(DataFrame.unionByName, gone)
-            if self.fresh is not None:
-                fresh.append(self.fresh.join(ids.distinct().toDF("_gone"), F.col("id") == F.col("_gone"), "left_anti"))
-            self.gone = (ids if self.gone is None else ids.unionByName(self.gone)).distinct().transform(checkpointed)
-        elif self.fresh is not None:
-            fresh.append(self.fresh)
-        self.fresh = reduce(DataFrame.unionByName, fresh).transform(checkpointed) if fresh else None
+def _after_all(table: DataFrame, deltas: list[tuple[int, DataFrame | None, DataFrame | None]]) -> DataFrame:
+    """The table after all layers' changes ``(layer, ids replaced or removed, new rows)``.
 
-    def read(self) -> DataFrame:
-        kept = self.base if self.gone is None else self.base.join(self.gone.toDF("_gone"), F.col("id") == F.col("_gone"), "left_anti")
-        return kept if self.fresh is None else kept.unionByName(self.fresh)
+    A row stays unless a later layer than its own replaced or removed it, so one join settles all layers.
+    """
+    rows = [table.withColumn("_layer", F.lit(-1))] + [fresh.withColumn("_layer", F.lit(layer)) for layer, _, fresh in deltas if fresh is not None]
+    gone = [ids.select(F.col("id").alias("_gone"), F.lit(layer).alias("_last")) for layer, ids, _ in deltas if ids is not None]
+    every = reduce(DataFrame.unionByName, rows)
+    if gone:
+        last = reduce(DataFrame.unionByName, gone).groupBy("_gone").agg(F.max("_last").alias("_last"))
+        every = every.join(last, (F.col("id") == F.col("_gone")) & (F.col("_last") > F.col("_layer")), "left_anti")
+    return every.select(*table.columns)
 
 
 AT_ONCE = 16  # kinds of change of one layer whose jobs run side by side
@@ -190,31 +187,34 @@ def apply_all(c: model.Catalog, now=None) -> ChangeResult:
     current = with_checked_changes(c)
     changes = current[CHECKED]
     layers = change_layers(current)
-    layered = changes.join(layers, "seq", "left").withColumn("layer", F.coalesce("layer", F.lit(0))).transform(checkpointed)
-    states: dict[str, _Table] = {}
-    outcomes, audit = [], []
+    layered = changes.join(layers, "seq", "left").withColumn("layer", F.coalesce("layer", F.lit(0))).transform(stored, "changes")
+    deltas: dict[str, list] = {}
+    outcomes = []
     with ThreadPoolExecutor(AT_ONCE) as pool:
+        def run(function, items):
+            return list(pool.map(inheritable_thread_target(spark)(function), items))
+
         for layer in range((layered.agg(F.max("layer")).first()[0] or 0) + 1):
-            own = layered.where(F.col("layer") == layer).drop("layer")
-            now_seen = current.replace(**{CHECKED: own}, **{name: state.read() for name, state in states.items()})
-            apply = inheritable_thread_target(spark)(lambda kind: _deltas(kind, now_seen, now))
-            results = list(pool.map(apply, _present(own)))
+            if layer:
+                layered = layered.where(F.col("layer") >= layer).transform(stored, "changes")
+            current = reachable(current, layered, run)
+            own = current.replace(**{CHECKED: layered.where(F.col("layer") == layer).drop("layer")})
+            results = run(lambda kind: _deltas(kind, own, now), _present(own[CHECKED]))
             changed: dict[str, list] = {}
-            for done, deltas in results:
-                outcomes.append(done.select("seq", "status"))
-                audit.append(audit_rows(done, changes, now))
-                for name, delta in deltas.items():
+            for _, tables in results:
+                for name, delta in tables.items():
                     changed.setdefault(name, []).append(delta)
             if results:
-                new_audit = reduce(DataFrame.unionByName, audit[-len(results):]).transform(checkpointed)
-                changed["activity_log"] = [(None, new_audit)]
-            for name in changed:
-                states.setdefault(name, _Table(c[name]))
-            list(pool.map(inheritable_thread_target(spark)(lambda name: states[name].change(changed[name])), changed))
+                done = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), (done for done, _ in results))
+                outcomes.append(done.select("seq", "status"))
+                changed["activity_log"] = [(None, audit_rows(done, own[CHECKED], now).transform(stored, "changes"))]
+            for name, parts in changed.items():
+                deltas.setdefault(name, []).extend((layer, *part) for part in parts)
+            current = current.replace(**{name: _after(current[name], parts) for name, parts in changed.items()})
     if not outcomes:
         outcomes.append(spark.createDataFrame([], "seq bigint, status string"))
     all_outcomes = reduce(DataFrame.unionByName, outcomes).join(changes.select("seq", "op", "entity"), "seq")
-    tables = {name: state.read() for name, state in states.items()}
+    tables = {name: _after_all(c[name], parts) for name, parts in deltas.items()}
     tables.setdefault("activity_log", c["activity_log"])
     return ChangeResult(all_outcomes.select("seq", "op", "entity", "status"), tables)
 
@@ -233,5 +233,5 @@ def audit_events_frame(c: model.Catalog, now=None) -> DataFrame:
 def audit_events(spark: SparkSession, folder: str, now=None, target=None) -> DataFrame:
     """Audit-trail rows for the successful changes of the queue, after publishing the trail with them appended."""
     c = model.load(spark, folder)
-    rows = audit_events_frame(c, now).transform(checkpointed)
+    rows = audit_events_frame(c, now).transform(stored, "changes")
     return publish_result(spark, ChangeResult(rows, {"activity_log": c["activity_log"].unionByName(rows)}), target)

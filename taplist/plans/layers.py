@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from taplist import model
 from taplist.functions.expressions import utrim
 from taplist.plans.batch import CHECKED, named_rows
-from taplist.session import checkpointed
+from taplist.session import stored
 
 # Each child table with its parent and the column that names the parent's row.
 HIERARCHY = (("review_photos", "beer_reviews", "review_id"), ("beer_reviews", "beers", "beer_id"), ("beers", "breweries", "brewery_id"))
@@ -118,8 +118,8 @@ def _with_parents(c: model.Catalog, changes: DataFrame, locks: DataFrame) -> Dat
             rows = rows.unionByName(moved.where(F.col("entity") == child).select(F.col("target_id").alias("id"), utrim(F.col(field)).alias("parent")))
         links = rows.dropna().distinct().select(_key(child, F.col("id")).alias("key"), _key(parent, F.col("parent")).alias("above"))
         mode = F.when(F.col("mode") == REFERS, REFERS).otherwise(SHARES)
-        locks = locks.unionByName(inside.join(links, "key").select("seq", F.col("above").alias("key"), mode.alias("mode")))
-        locks = locks.distinct().transform(checkpointed)
+        above = inside.join(links, "key").select("seq", F.col("above").alias("key"), mode.alias("mode"))
+        locks = locks.unionByName(above.distinct().transform(stored, "changes"))
     return locks
 
 
@@ -138,12 +138,15 @@ def _unique_pairs(c: model.Catalog, changes: DataFrame) -> DataFrame:
 
 
 def locks_of(c: model.Catalog) -> DataFrame:
-    """All locks of the batch's changes, one row per change and key; invalid changes have none."""
-    changes = _with_powers(c, c[CHECKED].where("valid or (op = 'update' and entity = 'users')")).transform(checkpointed)
-    named = _named_locks(changes).unionByName(_deletion_locks(c, changes)).unionByName(_unique_pairs(c, changes)).transform(checkpointed)
+    """All locks of the batch's changes, one row per change and key; invalid changes have none.
+
+    Keys are hashed, which keeps the many passes over them small.  Should two keys ever share a hash, their changes only wait for each other.
+    """
+    changes = _with_powers(c, c[CHECKED].where("valid or (op = 'update' and entity = 'users')")).transform(stored, "changes")
+    named = _named_locks(changes).unionByName(_deletion_locks(c, changes)).unionByName(_unique_pairs(c, changes)).transform(stored, "changes")
     locks = _with_parents(c, changes, named)
     purges = locks.where(F.col("mode").startswith("~purge") | (F.col("mode") == REFERS)).withColumn("key", _key("purge", F.col("key")))
-    return locks.where(F.col("mode") != REFERS).unionByName(purges).groupBy("seq", "key").agg(F.max("mode").alias("mode"))
+    return locks.where(F.col("mode") != REFERS).unionByName(purges).groupBy("seq", F.xxhash64("key").alias("key")).agg(F.max("mode").alias("mode"))
 
 
 def change_layers(c: model.Catalog) -> DataFrame:
@@ -155,20 +158,20 @@ def change_layers(c: model.Catalog) -> DataFrame:
     Changes of one kind that compete for a row never overtake each other.  The windows
     hold the locks on one key within a batch, for keys with more than one mode only.
     """
-    locks = locks_of(c).transform(checkpointed)
+    locks = locks_of(c).transform(stored, "changes")
     contested = locks.groupBy("key").agg(F.min("mode").alias("first"), F.max("mode").alias("last"), F.count("*").alias("n"))
     contested = contested.where("first <> last or (n > 1 and first like '~%')").select("key")
     order = Window.partitionBy("key").orderBy("seq")
     turned = F.coalesce(F.col("mode") != F.lag("mode").over(order), F.lit(False)).cast("int")
-    runs = locks.join(contested, "key", "left_semi").withColumn("turned", turned).withColumn("run", F.sum("turned").over(order)).drop("turned").transform(checkpointed)
-    layers = runs.groupBy("seq").agg(F.max("run").alias("layer")).transform(checkpointed)
+    runs = locks.join(contested, "key", "left_semi").withColumn("turned", turned).withColumn("run", F.sum("turned").over(order)).drop("turned").transform(stored, "changes")
+    layers = runs.groupBy("seq").agg(F.max("run").alias("layer")).transform(stored, "changes")
     before = Window.partitionBy("key", "run").orderBy("seq")
     while True:
         placed = runs.join(layers, "seq")
         peers = placed.select("seq", F.when(F.col("mode").startswith("~"), F.max("layer").over(before)).otherwise(F.col("layer")).alias("least"))
         ends = placed.groupBy("key", (F.col("run") + 1).alias("run")).agg((F.max("layer") + 1).alias("least"))
         least = peers.unionByName(runs.join(ends, ["key", "run"]).select("seq", "least")).groupBy("seq").agg(F.max("least").alias("least"))
-        raised = layers.join(least, "seq").select("seq", F.greatest("layer", "least").alias("layer"), (F.col("least") > F.col("layer")).alias("rose")).transform(checkpointed)
+        raised = layers.join(least, "seq").select("seq", F.greatest("layer", "least").alias("layer"), (F.col("least") > F.col("layer")).alias("rose")).transform(stored, "changes")
         layers = raised.drop("rose")
         if raised.where("rose").isEmpty():
             return layers

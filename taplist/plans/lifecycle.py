@@ -17,7 +17,7 @@ from taplist.plans.batch import (
     publish_result,
     APPLIED, ChangeResult, applied, changes_of, first_status, named_rows, run_time, settle, with_actor, with_target,
 )
-from taplist.session import checkpointed
+from taplist.session import stored
 
 
 def _ts(now):
@@ -126,7 +126,7 @@ def soft_delete_breweries_result(c: model.Catalog, now=None) -> ChangeResult:
     ok = applied(ch)
     breweries = _stamp(c["breweries"], ok.select("target_id"), "id", now)
     under = c["beers"].join(ok.select(F.col("target_id").alias("_b")), F.col("brewery_id") == F.col("_b"), "left_semi")
-    under = under.select("id", "brewery_id").transform(checkpointed)
+    under = under.select("id", "brewery_id").transform(stored, "changes")
     beers = _stamp(c["beers"], ok.select("target_id"), "brewery_id", now)
     reviews = _stamp(c["beer_reviews"], under.select("id"), "beer_id", now)
     beer_of = under.select(F.col("id").alias("beer_key"), "brewery_id")
@@ -249,7 +249,7 @@ def _under(child: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """
     p = parents.select(F.col("seq"), F.col("id").alias("_pk"))
     files = [name for name in ("cover_image", "photo_url") if name in child.columns]
-    return child.join(p, F.col(key) == F.col("_pk")).select("seq", "id", *files).transform(checkpointed)
+    return child.join(p, F.col(key) == F.col("_pk")).select("seq", "id", *files).transform(stored, "changes")
 
 
 def purge_photos_result(c: model.Catalog, now=None) -> ChangeResult:

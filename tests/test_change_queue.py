@@ -1,8 +1,9 @@
 import os
 
-from taplist.plans import audit
-from taplist.plans.batch import with_checked_changes
+from taplist.plans import audit, lifecycle
+from taplist.plans.batch import CHECKED, named_rows, with_checked_changes
 from taplist.plans.layers import change_layers
+from taplist.plans.reach import reachable
 from taplist.sources.catalog import read_published
 from taplist.streaming import change_queue
 from tests.builders import (
@@ -114,3 +115,21 @@ def test_users_in_seq_order(spark):
     ])
     result = assert_same_tables(c)
     assert {r.seq: r.status for r in result.outcomes.collect()} == {1: "conflict", 2: "applied", 3: "applied", 4: "applied", 5: "applied", 6: "applied", 7: "forbidden"}
+
+
+def test_settled_changes_meet_tables_without_shuffling_them(spark, capsys):
+    c = catalog(spark, [change(1, "soft_delete", "beers", target_id=BEER)])
+    touched = lifecycle.soft_delete_beers_result(c, NOW).tables["_touched_beers"]
+    named_rows(c["beer_reviews"], touched, "beer_id").explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+def test_reachable_rows_follow_beers_to_a_purged_brewery(spark):
+    c = with_checked_changes(catalog(spark, [
+        change(1, "update", "beers", actor=BOB, target_id=BEER2, beer=dict(FORM, brewery_id=BREWERY2)),
+        change(2, "purge", "breweries", actor=ADMIN, target_id=BREWERY2),
+    ]))
+    seen = reachable(c, c[CHECKED])
+    assert {r.id for r in seen["beers"].collect()} == {r.id for r in c["beers"].where(f"id = '{BEER2}' or brewery_id = '{BREWERY2}'").collect()}
+    assert {r.id for r in seen["beer_reviews"].collect()} == {r.id for r in c["beer_reviews"].where(f"beer_id = '{BEER2}'").collect()}
+    assert {r.id for r in seen["users"].collect()} == {ADMIN, BOB}
